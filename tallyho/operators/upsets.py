@@ -90,9 +90,10 @@ def team_sides(matches: DataFrame, strict: bool = False, draws: str = "home") ->
     """Two rows per match, one for each side, with that side's view of it.
 
     Columns: match_id, team, side, opponent, importance (the side's own),
-    league, match_year, match_month, match_day, upset (boolean).
+    league, match_year, match_month, match_day, upset (boolean). Date parts
+    come from the 'date' text unless the input already carries them.
     """
-    dated = with_date_parts(matches)
+    dated = matches if "match_year" in matches.columns else with_date_parts(matches)
     common = [
         F.col("match_id"),
         F.col("league"),

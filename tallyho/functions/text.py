@@ -28,7 +28,7 @@ DECIMAL_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]
 
 def drop_trailing_delimiters(line: Column, delimiter: str) -> Column:
     """Remove a run of delimiters at the end of the line (trailing empty fields)."""
-    return F.regexp_replace(line, _escape(delimiter) + "+$", "")
+    return F.rtrim(line, F.lit(delimiter))
 
 
 def split_fields(line: Column, delimiter: str, keep_trailing_empty: bool = False) -> Column:
@@ -38,8 +38,15 @@ def split_fields(line: Column, delimiter: str, keep_trailing_empty: bool = False
 
 
 def split_quoted_csv(line: Column) -> Column:
-    """Split at commas outside double quotes; quotes stay in the values."""
-    return F.split(drop_trailing_delimiters(line, ","), COMMA_OUTSIDE_QUOTES, -1)
+    """Split at commas outside double quotes; quotes stay in the values.
+
+    Lines without a double quote take the plain comma split, which gives the
+    same fields; the lookahead is evaluated only for lines that need it.
+    """
+    text = drop_trailing_delimiters(line, ",")
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.split(text, COMMA_OUTSIDE_QUOTES, -1)
+    )
 
 
 def field(fields: Column, index: int) -> Column:
@@ -70,11 +77,27 @@ def to_double(text: Column) -> Column:
     return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` computed once per row from ``value``.
+
+    The value is bound to a lambda variable, so a filter or projection that
+    Catalyst moves or inlines copies one evaluation of ``value`` instead of one
+    per reference (splitting a line forty times when a filter on its validity
+    is pushed below the parse).
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def non_empty(text: Column) -> Column:
     return F.coalesce(F.length(text) > 0, F.lit(False))
 
 
+# Characters with a meaning in a regular expression; any other single
+# character is split on by the JVM's fast path without a regex engine.
+_REGEX_SPECIAL = set(".$|()[{^?*+\\")
+
+
 def _escape(delimiter: str) -> str:
     if len(delimiter) != 1:
         raise ValueError("delimiter must be a single character")
-    return "(?:\\Q" + delimiter + "\\E)"
+    return "\\" + delimiter if delimiter in _REGEX_SPECIAL else delimiter

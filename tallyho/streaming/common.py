@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyho.sources.tables import table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def stream_table(
     """Read a stored table ``<folder>/<name>.parquet`` as a stream of its files."""
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return stream_files(spark, path, schema, "*.parquet", max_files_per_trigger)
     return stream_files(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
@@ -58,7 +58,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All written micro-batches of a sink, with their ``batch`` id column."""
     with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-    if not _is_dir(spark, root):
+    if not is_dir(spark, root):
         return spark.createDataFrame([], with_batch)
     return spark.read.schema(with_batch).parquet(root)
 

@@ -1,13 +1,19 @@
 """Keep every team's upset totals current while match deliveries stream in.
 
 Deliveries may arrive in any order and late. A match counts only by its
-delivery with the greatest loaded_at, so the job keeps, per match_id, the
-current delivery's loaded_at and upset flags in Spark's checkpointed state
-(``applyInPandasWithState``; a few values per match). When a newer delivery
-arrives the state function emits retraction rows for what the old one
-contributed and addition rows for the new one; an older or repeated delivery
-emits nothing. The upset flags themselves are computed by Spark expressions
-before the state step, so the Python part only compares timestamps.
+delivery with the greatest loaded_at, so the job keeps each match's current
+loaded_at, team names and upset flags in Spark's checkpointed state
+(``applyInPandasWithState``). State is keyed by a hash bucket of match_id:
+one state value holds the matches of its bucket as columns, and one call per
+bucket and batch merges the bucket's new deliveries with pandas, vectorised,
+instead of one Python call per match. When a newer delivery arrives the merge
+emits retraction rows for what the old one contributed and addition rows for
+the new one; an older or repeated delivery emits nothing. The upset flags are
+computed by Spark expressions before the state step, so the Python part only
+compares timestamps. The bucket count defaults to a multiple of the
+session's shuffle partitions, so it grows with the cluster the job is sized
+for, and is recorded beside the checkpoint: a restarted query keys its state
+the same way.
 
 Each batch writes (1) the per-team sums of its delta rows and (2) the rows
 that became current, the side output from which the current-matches table is
@@ -23,24 +29,28 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tallyho.operators import upsets
 from tallyho.operators.common import latest_per_key
 from tallyho.session import fresh_folder
 from tallyho.sources.tables import MATCH_COLUMNS
-from tallyho.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from tallyho.streaming.common import is_dir, read_batches, run_to_end, stream_table, write_batch
 
 STATE_SCHEMA = StructType(
     [
-        StructField("loaded_us", LongType()),
-        StructField("team1", StringType()),
-        StructField("team2", StringType()),
-        StructField("home", LongType()),
-        StructField("away", LongType()),
+        StructField("match_id", ArrayType(LongType())),
+        StructField("loaded_us", ArrayType(LongType())),
+        StructField("team1", ArrayType(StringType())),
+        StructField("team2", ArrayType(StringType())),
+        StructField("home", ArrayType(LongType())),
+        StructField("away", ArrayType(LongType())),
     ]
 )
 
+# State buckets per shuffle partition when no bucket count is given.
+BUCKETS_PER_PARTITION = 16
+
 DELTA_FIELDS = [
     StructField("kind", StringType()),
     StructField("team", StringType()),
@@ -61,10 +71,11 @@ TOTALS_SCHEMA = StructType(
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def _flagged(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with their loaded_at in microseconds and both upset flags."""
+def _flagged(deliveries: DataFrame, n_buckets: int) -> DataFrame:
+    """Deliveries with their state bucket, loaded_at in microseconds and upset flags."""
     dated = upsets.with_date_parts(deliveries)
     return dated.select(
+        F.pmod(F.xxhash64("match_id"), F.lit(n_buckets)).alias("_bucket"),
         *MATCH_COLUMNS,
         F.timestamp_diff(
             "MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("loaded_at")
@@ -74,47 +85,81 @@ def _flagged(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _track_current(
+_STATE_COLUMNS = ["match_id", "_loaded_us", "team1", "team2", "_home", "_away"]
+
+
+def _merge_bucket(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per match: emit retractions and additions when a newer delivery arrives."""
-    best, best_us = None, None
-    for frame in batches:
-        i = int(frame["_loaded_us"].to_numpy().argmax())
-        us = int(frame["_loaded_us"].iat[i])
-        if best_us is None or us > best_us:
-            best, best_us = (frame, i), us
-    if best is None:
-        return
-    frame, i = best
-    team1, team2 = frame["team1"].iat[i], frame["team2"].iat[i]
-    home, away = int(frame["_home"].iat[i]), int(frame["_away"].iat[i])
-    deltas = []
+    """Merge one bucket's new deliveries with its current matches.
+
+    Emits, for every match whose current delivery changes, one 'current' row
+    and 'delta' rows: -1 for each side the old delivery named, +1 for each
+    side the new one names, with the upset counts they carried.
+    """
+    new = pd.concat(list(batches), ignore_index=True)
+    newest = new.sort_values("_loaded_us", kind="stable").drop_duplicates("match_id", keep="last")
     if state.exists:
-        old_us, old_team1, old_team2, old_home, old_away = state.get
-        if best_us <= old_us:
-            return
-        deltas += [(old_team1, -1, -old_home, 0), (old_team2, -1, 0, -old_away)]
-    deltas += [(team1, 1, home, 0), (team2, 1, 0, away)]
-    state.update((best_us, team1, team2, home, away))
-    n = len(deltas) + 1
-    out = {c: [frame[c].iat[i]] * n for c in MATCH_COLUMNS}
-    out["kind"] = ["delta"] * len(deltas) + ["current"]
-    out["team"] = [d[0] for d in deltas] + [None]
-    out["d_present"] = [d[1] for d in deltas] + [0]
-    out["d_home"] = [d[2] for d in deltas] + [0]
-    out["d_away"] = [d[3] for d in deltas] + [0]
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_FIELDS] + MATCH_COLUMNS)
-
-
-def maintain_team_totals(deliveries: DataFrame, state_dir: str) -> None:
+        old = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get)))
+    else:
+        old = pd.DataFrame({c: pd.Series(dtype=newest[c].dtype) for c in _STATE_COLUMNS})
+    merged = newest.merge(old, on="match_id", how="left", suffixes=("", "_old"))
+    changed = merged[merged["_loaded_us_old"].isna() | (merged["_loaded_us"] > merged["_loaded_us_old"])]
+    if changed.empty:
+        return
+    kept = old[~old["match_id"].isin(changed["match_id"])]
+    current = pd.concat([kept, changed[_STATE_COLUMNS]], ignore_index=True)
+    state.update(
+        tuple(
+            current[c].astype("int64").tolist() if c not in ("team1", "team2") else current[c].tolist()
+            for c in _STATE_COLUMNS
+        )
+    )
+    had = changed[changed["_loaded_us_old"].notna()]
+    rows = changed[MATCH_COLUMNS]
+    parts = [rows.assign(kind="current", team=None, d_present=0, d_home=0, d_away=0)]
+    for team, home, away, sign, source in [
+        ("team1", "_home", None, 1, changed),
+        ("team2", None, "_away", 1, changed),
+        ("team1_old", "_home_old", None, -1, had),
+        ("team2_old", None, "_away_old", -1, had),
+    ]:
+        if source.empty:
+            continue
+        parts.append(
+            source[MATCH_COLUMNS].assign(
+                kind="delta",
+                team=source[team].to_numpy(),
+                d_present=sign,
+                d_home=sign * source[home].astype("int64").to_numpy() if home else 0,
+                d_away=sign * source[away].astype("int64").to_numpy() if away else 0,
+            )
+        )
+    out = pd.concat(parts, ignore_index=True)
+    yield out[[f.name for f in DELTA_FIELDS] + MATCH_COLUMNS]
+
+
+def _bucket_count(spark: SparkSession, state_dir: str, requested: int | None) -> int:
+    """The state bucket count of this checkpoint: recorded once, reused on restart."""
+    path = f"{state_dir}/n_buckets"
+    if is_dir(spark, path):
+        return int(spark.read.text(path).first()[0])
+    n = requested or BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.text(path)
+    return n
+
+
+def maintain_team_totals(
+    deliveries: DataFrame, state_dir: str, n_buckets: int | None = None
+) -> None:
     """Run the stateful merge over everything available in the ``deliveries`` stream."""
-    flagged = _flagged(deliveries)
+    n_buckets = _bucket_count(deliveries.sparkSession, state_dir, n_buckets)
+    flagged = _flagged(deliveries, n_buckets)
     output_schema = StructType(
         DELTA_FIELDS + [f for f in deliveries.schema.fields if f.name in MATCH_COLUMNS]
     )
-    changes = flagged.groupBy("match_id").applyInPandasWithState(
-        _track_current,
+    changes = flagged.groupBy("_bucket").applyInPandasWithState(
+        _merge_bucket,
         output_schema,
         STATE_SCHEMA,
         "append",

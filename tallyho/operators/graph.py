@@ -49,12 +49,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one parent and no parent has a parent."""
-    parents = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    if parents.where(F.col("n") > 1).limit(1).count() > 0:
-        return False
-    roots = edges.select(F.col("dst").alias("src")).distinct()
-    return roots.join(edges.select("src"), "src", "left_semi").limit(1).count() == 0
+    """True when every node has at most one parent and no parent has a parent.
+
+    One job: per child its parent count, joined with the set of parents.
+    """
+    children = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    parents = edges.select(F.col("dst").alias("src")).distinct().withColumn("is_parent", F.lit(True))
+    marked = children.join(parents, "src", "left")
+    bad = (F.col("n") > 1) | F.col("is_parent").isNotNull()
+    return marked.where(bad).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -58,7 +58,7 @@ def top_k_per_group(
     order: Sequence[Column],
     k: int,
     salt: Column,
-    salts: int = 32,
+    salts: int = 1024,
     rank_name: str = "rank",
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order``, numbered 1..k.
@@ -66,7 +66,9 @@ def top_k_per_group(
     ``order`` must be a total order within each group (end it with a unique
     column). ``salt`` is any column spread evenly over rows, for example a
     hash of a unique id; each group is first cut into ``salts`` parts ranked
-    separately, so a group holding most rows still spreads over many tasks.
+    separately, so a group holding most rows still spreads over many tasks,
+    and at most ``k * salts`` survivors per group reach the final ranking.
+    Small groups pay nothing extra: the salt is only part of the shuffle key.
     """
     group_cols = _cols(group)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)))

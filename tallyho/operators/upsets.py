@@ -277,3 +277,20 @@ def match_quality(matches: DataFrame) -> DataFrame:
         )
     )
     return stacked.unionByName(repeated)
+
+
+# Home upsets of one team over a registered view of parsed matches, with the
+# team bound as a named parameter rather than spliced into the query text.
+HOME_UPSETS_OVER_VIEW_SQL = """
+SELECT match_day, match_month, match_year, team2 AS opponent, league, importance1 AS importance
+FROM {view}
+WHERE team1 = :team AND importance1 >= importance2 AND score1 <= score2
+ORDER BY importance1 DESC
+"""
+
+
+def home_upsets_sql(spark, view: str, team: str) -> DataFrame:
+    """A team's home upsets by SQL over a registered view; ``team`` is bound, never spliced."""
+    if not view.replace("_", "").isalnum():
+        raise ValueError(f"not a view name: {view}")
+    return spark.sql(HOME_UPSETS_OVER_VIEW_SQL.format(view=view), args={"team": team})

@@ -93,3 +93,15 @@ def ratings(spark: SparkSession, folder: str) -> DataFrame:
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw text feed stored as one row per line: line_id, file_name, line_no, line."""
     return read_table(spark, folder, name)
+
+
+def register(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
+    """Expose ``df`` to SQL as the temporary view ``name``, optionally cached.
+
+    Caching suits a parsed table that several queries read in one session;
+    cached blocks are rebuilt from lineage if an executor is lost.
+    """
+    if cache:
+        df = df.cache()
+    df.createOrReplaceTempView(name)
+    return df

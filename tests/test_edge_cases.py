@@ -311,3 +311,18 @@ def test_rating_lines_parse(spark):
     strict = feeds.fail_on_malformed(feeds.parse_ratings(_lines(spark, texts)), "rating")
     with pytest.raises(Exception):
         strict.collect()
+
+
+def test_malformed_policies_and_bound_sql(spark):
+    from tallyho.sources import tables
+
+    parsed = feeds.parse_matches(
+        _lines(spark, [_match_line(home="O'Neil's Town"), "header,only", _match_line(s1="x")])
+    )
+    assert feeds.on_malformed(parsed, "sentinel", "match").count() == 3
+    assert feeds.on_malformed(parsed, "drop", "match").count() == 1
+    with pytest.raises(Exception):
+        feeds.on_malformed(parsed, "fail", "match").collect()
+    tables.register(parsed, "made_up_matches", cache=True)
+    found = upsets.home_upsets_sql(spark, "made_up_matches", "O'Neil's Town").collect()
+    assert [(r.opponent, r.importance) for r in found] == [("Blues", 80.0)]

@@ -90,16 +90,19 @@ def team_sides(matches: DataFrame, strict: bool = False, draws: str = "home") ->
     """Two rows per match, one for each side, with that side's view of it.
 
     Columns: match_id, team, side, opponent, importance (the side's own),
-    league, match_year, match_month, match_day, upset (boolean). Date parts
+    league, match_year, match_month, match_day, played (dated with both
+    scores), upset (boolean). Date parts
     come from the 'date' text unless the input already carries them.
     """
     dated = matches if "match_year" in matches.columns else with_date_parts(matches)
+    played = F.col("score1").isNotNull() & F.col("score2").isNotNull() & _dated()
     common = [
         F.col("match_id"),
         F.col("league"),
         F.col("match_year"),
         F.col("match_month"),
         F.col("match_day"),
+        played.alias("played"),
     ]
     home = F.struct(
         F.col("team1").alias("team"),
@@ -195,6 +198,29 @@ def upset_months_all_teams(current: DataFrame) -> DataFrame:
     )
 
 
+def team_form_by_month(current: DataFrame) -> DataFrame:
+    """Per team and calendar month (years pooled): matches played and upsets.
+
+    Columns: team, match_month, n_played (dated matches with both scores, on
+    either side), home_upsets, away_upsets, upset_share ((home + away) /
+    n_played). Months in which the team played no dated result are absent.
+    """
+    return (
+        team_sides(current)
+        .where(F.col("played"))
+        .groupBy("team", "match_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_played"),
+            F.count_if((F.col("side") == "home") & F.col("upset")).alias("home_upsets"),
+            F.count_if((F.col("side") == "away") & F.col("upset")).alias("away_upsets"),
+        )
+        .select(
+            "*",
+            ((F.col("home_upsets") + F.col("away_upsets")) / F.col("n_played")).alias("upset_share"),
+        )
+    )
+
+
 def league_upset_rates(current: DataFrame) -> DataFrame:
     """Per league: rated matches, home and away upsets, and their share."""
     dated = with_date_parts(current)

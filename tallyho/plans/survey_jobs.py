@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.operators import survey
-from tallyho.sources import tables
+from tallyho.session import fresh_folder
+from tallyho.sources import sinks, tables
 
 
 def survey_by_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +45,16 @@ def survey_shares_all_groups(spark: SparkSession, folder: str) -> DataFrame:
     return survey.shares_all_groups(tables.survey_answers(spark, folder))
 
 
-def survey_latest_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One current response per respondent: the latest submitted."""
-    return survey.latest_responses(tables.survey_answers(spark, folder))
+def survey_latest_responses(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Upsert submissions into a current-responses table keyed by respondent_id.
+
+    Per respondent the latest submission wins and an older one never replaces
+    a newer one. ``table`` is the table's folder (a fresh one under the
+    checkpoint location by default). Returns the table's new content.
+    """
+    target = table or fresh_folder(spark, "current-responses")
+    updates = tables.survey_answers(spark, folder)
+    return sinks.upsert_latest(spark, target, updates, ["respondent_id"], ["submitted_at"])
 
 
 def survey_by_age_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,20 +116,20 @@ def number_rows(
 
 def position_buckets(
     df: DataFrame, key: str, target_buckets: int, min_width: int = 1
-) -> tuple[Column, int]:
+) -> tuple[Column, int, int]:
     """Bucket a unique integer key into at most ``target_buckets + 1`` value ranges.
 
-    Reads the key's minimum and maximum (one aggregate over one column) and
-    returns the bucket expression with its bound. Buckets span at least
-    ``min_width`` key values. Because the key is unique, a bucket never holds
-    more rows than its width.
+    Reads the key's minimum, maximum and the row count in one aggregate over
+    one column and returns the bucket expression, its bound and the row count.
+    Buckets span at least ``min_width`` key values. Because the key is unique,
+    a bucket never holds more rows than its width.
     """
-    low, high = df.agg(F.min(key), F.max(key)).first()
+    low, high, rows = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     if low is None:
-        return F.lit(0), 1
+        return F.lit(0), 1, rows
     width = max(min_width, -(-(high - low + 1) // target_buckets))
     bound = (high - low) // width + 1
-    return F.call_function("div", F.col(key) - F.lit(low), F.lit(width)), bound
+    return F.call_function("div", F.col(key) - F.lit(low), F.lit(width)), bound, rows
 
 
 def rank_within(

@@ -33,8 +33,13 @@ HASH_BUCKET_BITS = 20
 
 def file_positions(df: DataFrame, order: str = "line_no", position: str = "pos") -> DataFrame:
     """Add each row's 1-based position in the order of the unique integer ``order``."""
-    bucket, bound = position_buckets(df, order, target_buckets=1 << 20, min_width=1 << 16)
-    return number_rows(df, [order], bucket, bound, position)
+    return _positions(df, order, position)[0]
+
+
+def _positions(df: DataFrame, order: str, position: str = "pos") -> tuple[DataFrame, int]:
+    """Positions in ``order`` and the row count, from one statistics pass."""
+    bucket, bound, rows = position_buckets(df, order, target_buckets=1 << 20, min_width=1 << 16)
+    return number_rows(df, [order], bucket, bound, position), rows
 
 
 def _block(position: Column, k: int, total: int) -> Column:
@@ -54,17 +59,15 @@ def kfold(df: DataFrame, k: int = 5, order: str = "line_no") -> DataFrame:
     The output has k * N rows: columns fold, role and the input columns.
     """
     columns = df.columns
-    total = df.count()
-    blocked = file_positions(df, order).select(*columns, _block(F.col("pos"), k, total).alias("_block"))
+    positioned, total = _positions(df, order)
+    blocked = positioned.select(*columns, _block(F.col("pos"), k, total).alias("_block"))
     return _expand_folds(blocked, k, columns)
 
 
 def kfold_blocks(df: DataFrame, k: int = 5, order: str = "line_no") -> DataFrame:
     """The input with its k-fold test block number as ``block``."""
-    total = df.count()
-    return file_positions(df, order).select(
-        *df.columns, _block(F.col("pos"), k, total).alias("block")
-    )
+    positioned, total = _positions(df, order)
+    return positioned.select(*df.columns, _block(F.col("pos"), k, total).alias("block"))
 
 
 def kfold_hashed(df: DataFrame, k: int = 5, seed: int = 42, key: str = "line_no") -> DataFrame:

@@ -326,3 +326,32 @@ def test_malformed_policies_and_bound_sql(spark):
     tables.register(parsed, "made_up_matches", cache=True)
     found = upsets.home_upsets_sql(spark, "made_up_matches", "O'Neil's Town").collect()
     assert [(r.opponent, r.importance) for r in found] == [("Blues", 80.0)]
+
+
+def _jvm_split(line: str, pattern: str) -> list[str]:
+    """String.split semantics of the JVM: trailing empty fields removed."""
+    import re
+
+    parts = re.split(pattern, line)
+    while len(parts) > 1 and parts[-1] == "":
+        parts.pop()
+    return [] if parts == [""] and line != "" else parts
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_survey_split_matches_jvm_semantics(spark, data_dir, folder_name):
+    from tallyho.sources import tables
+    from tallyho.functions.text import COMMA_OUTSIDE_QUOTES
+
+    lines = tables.lines(spark, f"{data_dir}/{folder_name}", "survey_lines")
+    got = {r.line_id: r for r in feeds.parse_survey(lines).collect()}
+    for row in lines.collect():
+        fields = _jvm_split(row.line, COMMA_OUTSIDE_QUOTES)
+        parsed = got[row.line_id]
+        assert parsed.valid == (len(fields) == 13)
+        if parsed.valid:
+            assert (parsed.age, parsed.gender, parsed.location, parsed.care_data) == (
+                fields[9], fields[8], fields[12], fields[6]
+            )
+        else:
+            assert (parsed.age, parsed.gender) == ("", "X")

@@ -171,3 +171,20 @@ def test_fold_model_beats_the_mean(spark, small):
     rows = fold_model_eval(tables.ratings(spark, small)).collect()
     assert sorted(r.fold for r in rows) == [1, 2, 3, 4, 5]
     assert all(r.n_test > 0 and r.rmse <= r.baseline_rmse for r in rows)
+
+
+def test_read_lines_numbers_each_file(spark, scratch):
+    from tallyho.sources import feeds
+
+    # Made-up text files of different lengths, one with a blank line.
+    contents = {"a.txt": ["x1", "x2", "", "x4"], "b.txt": [f"y{i}" for i in range(1, 2001)]}
+    for name, lines in contents.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = feeds.read_lines(spark, scratch).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_name), []).append((r.line_no, r.line))
+    for name, lines in contents.items():
+        assert sorted(by_file[name]) == list(enumerate(lines, start=1))
+    assert len({r.line_id for r in got}) == len(got)

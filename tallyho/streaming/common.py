@@ -1,19 +1,22 @@
 """Shared pieces of the streaming jobs: sources, idempotent batch sinks, runs.
 
-Every streaming job writes through ``foreachBatch`` into a folder per
-micro-batch id (``<table>/batch=<id>``), overwriting that folder. A batch that
-is replayed after a failure or restart rewrites the same folder with the same
-rows, so the sink is exactly-once together with the query's checkpoint.
-Readers combine the batch folders into the maintained result.
+Every streaming job writes through ``foreachBatch`` into a new folder per
+micro-batch attempt (``<table>/batch=<id>/attempt=<uuid>``) and never deletes
+anything. A batch replayed after a failure or restart computes the same rows
+from the same input, so readers take exactly one complete attempt (one with a
+``_SUCCESS`` marker) per batch id: together with the query's checkpoint the
+sink is exactly-once. Readers combine the chosen attempts into the
+maintained result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyho.sources.tables import table_path
 
@@ -51,16 +54,33 @@ def stream_table(
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root``/batch=<id>, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    """Write one micro-batch attempt's rows to its own new folder under ``root``."""
+    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
+    """One complete attempt folder per batch id (the first by name), from file metadata."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        name = attempt.toString()
+        if batch not in chosen or name < chosen[batch]:
+            chosen[batch] = name
+    return sorted(chosen.values())
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All written micro-batches of a sink, with their ``batch`` id column."""
+    """All written micro-batches of a sink, one attempt each, with their ``batch`` id."""
     with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-    if not is_dir(spark, root):
+    attempts = _complete_attempts(spark, root) if is_dir(spark, root) else []
+    if not attempts:
         return spark.createDataFrame([], with_batch)
-    return spark.read.schema(with_batch).parquet(root)
+    full = StructType([*with_batch.fields, StructField("attempt", StringType())])
+    return spark.read.schema(full).option("basePath", root).parquet(*attempts).drop("attempt")
 
 
 def run_to_end(

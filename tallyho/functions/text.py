@@ -3,7 +3,7 @@
 The feeds are parsed with Spark's own ``split`` and regular expressions so that
 parsing runs inside whole-stage code generation, one pass, no Python per row.
 
-Two rules follow the JVM's ``String.split`` as the original jobs used it:
+Two rules follow the JVM's ``String.split``:
 trailing empty fields are dropped (Spark's ``split`` keeps them, so trailing
 delimiters are removed first) and a survey field may contain commas inside
 double quotes, which stay part of the value.

@@ -14,7 +14,7 @@ from tallyho.operators import splits
 from tallyho.session import fresh_folder
 from tallyho.sources import sinks, tables
 
-# Largest number of test rows per holdout split, as in the original split tool.
+# Largest number of test rows per holdout split.
 HOLDOUT_MAX_TEST = 100_000
 
 # The two holdout splits: name, first and last position within each user.

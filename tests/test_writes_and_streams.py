@@ -188,3 +188,19 @@ def test_read_lines_numbers_each_file(spark, scratch):
     for name, lines in contents.items():
         assert sorted(by_file[name]) == list(enumerate(lines, start=1))
     assert len({r.line_id for r in got}) == len(got)
+
+
+def test_incremental_upsert_rewrites_touched_buckets_only(spark, odd, scratch):
+    from tallyho.operators.ratings import latest_ratings
+
+    table = f"{scratch}/current"
+    ratings = tables.ratings(spark, odd)
+    sinks.upsert_latest(spark, table, ratings, ["user_id", "item_id"], ["rated_at", "line_no"])
+    # Made-up corrections: three re-ratings with a later time.
+    fixes = ratings.orderBy("line_no").limit(3).withColumn("rated_at", F.col("rated_at") + 1).withColumn(
+        "rating", F.lit(2.0)
+    )
+    after = sinks.upsert_latest(spark, table, fixes, ["user_id", "item_id"], ["rated_at", "line_no"])
+    assert bag(after.collect()) == bag(latest_ratings(ratings.unionByName(fixes)).collect())
+    rewritten = [d for d in os.listdir(f"{table}/v=1") if d.startswith("bucket=")]
+    assert 1 <= len(rewritten) <= 3

@@ -9,8 +9,9 @@ The bias model predicts mu + b_user + b_item, with regularised means fitted in
 a few alternating passes (Koren, "Factorization meets the neighborhood", KDD
 2008, section 2.1). Every pass is a grouped aggregate over all folds at once,
 so the cost is a handful of shuffles whatever the number of users and items.
-Each fitted bias table is checkpointed, which keeps the plan of the next pass
-short and lets a lost executor cost one pass only.
+The fold-blocked rows and each fitted bias table are checkpointed, which keeps
+the plan of the next pass short, computes file positions once rather than once
+per pass, and lets a lost executor cost one pass only.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def fold_model_eval(
     occur in the fold's training rows. Predictions are clipped to [1, 5].
     """
     blocked = kfold_blocks(ratings, k).where(F.col("rating").isin(*STARS))
-    rows = blocked.select("user_id", "item_id", "rating", "block")
+    rows = cut_lineage(blocked.select("user_id", "item_id", "rating", "block"))
     folds = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("fold")
     train = rows.select(folds, "*").where(F.col("fold") != F.col("block")).drop("block")
     test = rows.select(F.col("block").cast("int").alias("fold"), "user_id", "item_id", "rating")

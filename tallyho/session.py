@@ -47,3 +47,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shuffle_width(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if str(value).isdigit() else default

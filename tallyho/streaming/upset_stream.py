@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tallyho.operators import upsets
 from tallyho.operators.common import latest_per_key
-from tallyho.session import fresh_folder
+from tallyho.session import fresh_folder, shuffle_width
 from tallyho.sources.tables import MATCH_COLUMNS
 from tallyho.streaming.common import is_dir, read_batches, run_to_end, stream_table, write_batch
 
@@ -144,7 +144,7 @@ def _bucket_count(spark: SparkSession, state_dir: str, requested: int | None) ->
     path = f"{state_dir}/n_buckets"
     if is_dir(spark, path):
         return int(spark.read.text(path).first()[0])
-    n = requested or BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = requested or BUCKETS_PER_PARTITION * shuffle_width(spark)
     spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.text(path)
     return n
 

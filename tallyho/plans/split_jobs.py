@@ -78,6 +78,22 @@ def write_holdout_files(
     return sinks.written_set_sizes(spark, out, ["split", "role"])
 
 
+def read_split_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Read written split sets back as typed rows, with their partition columns."""
+    schema = "user_id bigint, item_id bigint, rating double, rated_at bigint"
+    return spark.read.option("sep", "\t").schema(schema).csv(path)
+
+
+def split_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five k-fold sets and read them back: fold, role and the four fields."""
+    out = fresh_folder(spark, "kfold-roundtrip")
+    write_kfold_files(spark, tables.ratings(spark, folder), out, 5)
+    back = read_split_sets(spark, out)
+    return back.select(
+        F.col("fold").cast("int").alias("fold"), "role", "user_id", "item_id", "rating", "rated_at"
+    )
+
+
 def kfold_split_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whole k-fold job: write five folds' sets and return (fold, role, n_rows)."""
     out = fresh_folder(spark, "kfold-sets")
@@ -138,3 +154,10 @@ el AS (
 SELECT split, CASE WHEN k <= {HOLDOUT_MAX_TEST} THEN 'test' ELSE 'train' END AS role,
   count(*) AS n_rows
 FROM el GROUP BY ALL"""
+
+SPLIT_ROUNDTRIP_SQL = f"""WITH {_POSITIONS_SQL},
+folds AS (SELECT * FROM range(1, 6) AS t(fold))
+SELECT CAST(f.fold AS INT) AS fold,
+  CASE WHEN (p - 1) * 5 // n + 1 = f.fold THEN 'test' ELSE 'train' END AS role,
+  user_id, item_id, rating, rated_at
+FROM pos CROSS JOIN folds AS f"""

@@ -355,3 +355,78 @@ def test_survey_split_matches_jvm_semantics(spark, data_dir, folder_name):
             )
         else:
             assert (parsed.age, parsed.gender) == ("", "X")
+
+
+def test_mate_report_lines_match_sql_text(spark, data_dir):
+    from conftest import bag, duck
+    from tallyho.plans import report_jobs
+
+    folder = f"{data_dir}/sf0.01"
+    got = report_jobs.user_mates_report(spark, folder, user=15).collect()
+    sql = report_jobs.USER_MATES_REPORT_SQL.replace("user_id = 5 ", "user_id = 15 ")
+    want = duck(folder).sql(sql).fetchall()
+    assert len(got) > 0 and bag(got) == bag(want)
+
+
+def _rstrip_fields(line: str, sep: str) -> list[str]:
+    return line.rstrip(sep).split(sep)
+
+
+def _whole(text: str, bits: int) -> bool:
+    import re
+
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return False
+    return -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+
+
+def _number(text: str) -> bool:
+    import re
+
+    return re.fullmatch(r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)", text) is not None
+
+
+def _match_reason(line: str):
+    f = _rstrip_fields(line, ",")
+    if len(f) != 22:
+        return "field_count"
+    if any(f[i] == "" for i in (0, 2, 3, 4, 12, 13, 14, 15)):
+        return "empty_field"
+    d = f[0].split("-")
+    ok = len(d) == 3 and all(_whole(p, 32) for p in d)
+    ok = ok and _number(f[12]) and _number(f[13]) and _whole(f[14], 32) and _whole(f[15], 32)
+    return None if ok else "bad_number"
+
+
+def _rating_reason(line: str):
+    f = _rstrip_fields(line, "\t")
+    if len(f) < 3:
+        return "field_count"
+    ok = _whole(f[0], 64) and _whole(f[1], 64) and _number(f[2])
+    return None if ok else "bad_number"
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_malformed_counts_match_brute_force(spark, data_dir, folder_name):
+    from collections import Counter
+
+    import duckdb
+    from tallyho.functions.text import COMMA_OUTSIDE_QUOTES
+    from tallyho.plans import feed_jobs
+
+    folder = f"{data_dir}/{folder_name}"
+
+    def lines(name):
+        return [r[0] for r in duckdb.sql(f"SELECT line FROM '{folder}/{name}.parquet'").fetchall()]
+
+    want = Counter()
+    for line in lines("survey_lines"):
+        if len(_jvm_split(line, COMMA_OUTSIDE_QUOTES)) != 13:
+            want[("survey_lines", "field_count")] += 1
+    for name, rule in (("match_lines", _match_reason), ("rating_lines", _rating_reason)):
+        for line in lines(name):
+            reason = rule(line)
+            if reason:
+                want[(name, reason)] += 1
+    got = {(r.table_name, r.reason): r.n_lines for r in feed_jobs.malformed_line_counts(spark, folder).collect()}
+    assert got == dict(want)

@@ -15,10 +15,11 @@ session's shuffle partitions, so it grows with the cluster the job is sized
 for, and is recorded beside the checkpoint: a restarted query keys its state
 the same way.
 
-Each batch writes (1) the per-team sums of its delta rows and (2) the rows
-that became current, the side output from which the current-matches table is
-read. Team totals are the sums of all delta batches; a team is listed while
-at least one current match names it.
+Each batch writes the per-team sums of its delta rows and upserts the rows
+that became current into a current-matches table (the side output; an upsert
+replayed after a restart leaves the same content). Team totals are the sums
+of all delta batches; a team is listed while at least one current match
+names it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tallyho.operators import upsets
-from tallyho.operators.common import latest_per_key
+from tallyho.sources.sinks import read_current, upsert_latest
 from tallyho.session import fresh_folder, shuffle_width
 from tallyho.sources.tables import MATCH_COLUMNS
 from tallyho.streaming.common import is_dir, read_batches, run_to_end, stream_table, write_batch
@@ -178,11 +179,8 @@ def maintain_team_totals(
             )
         )
         write_batch(deltas, f"{state_dir}/team_deltas", batch_id)
-        write_batch(
-            batch.where(F.col("kind") == "current").select(*MATCH_COLUMNS),
-            f"{state_dir}/current_matches",
-            batch_id,
-        )
+        current = batch.where(F.col("kind") == "current").select(*MATCH_COLUMNS)
+        upsert_latest(batch.sparkSession, f"{state_dir}/current_matches", current, ["match_id"], ["loaded_at"])
         batch.unpersist()
 
     run_to_end(changes, sink, f"{state_dir}/checkpoint")
@@ -200,9 +198,8 @@ def team_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def current_matches(spark: SparkSession, state_dir: str, schema: StructType) -> DataFrame:
-    """The side output: one current delivery per match, as the stream has seen them."""
-    written = read_batches(spark, f"{state_dir}/current_matches", schema).drop("batch")
-    return latest_per_key(written, ["match_id"], ["loaded_at"])
+    """The side output: the current-matches table the stream keeps upserted."""
+    return read_current(spark, f"{state_dir}/current_matches", schema)
 
 
 def upset_counts_streaming(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:

@@ -135,14 +135,25 @@ UPSET_COLUMNS = [
 TIE_ORDER = ["match_year", "match_month", "match_day", "opponent", "league", "match_id"]
 
 
-def upsets(current: DataFrame, team: str, side: str, strict: bool = False, draws: str = "home") -> DataFrame:
-    """A team's upsets on one side, most important first (ties in date order)."""
+def upsets(
+    current: DataFrame,
+    team: str,
+    side: str,
+    strict: bool = False,
+    draws: str = "home",
+    limit: int | None = None,
+) -> DataFrame:
+    """A team's upsets on one side, most important first (ties in date order).
+
+    ``limit`` keeps only the first rows of that order; by default all are kept.
+    """
     rows = team_sides(current, strict, draws).where(
         (F.col("team") == F.lit(team)) & (F.col("side") == side) & F.col("upset")
     )
-    return rows.select(*UPSET_COLUMNS).orderBy(
+    ordered = rows.select(*UPSET_COLUMNS).orderBy(
         F.col("importance").desc(), *[F.col(c).asc() for c in TIE_ORDER]
     )
+    return ordered.limit(limit) if limit is not None else ordered
 
 
 def upset_months(current: DataFrame, team: str, side: str) -> DataFrame:

@@ -430,3 +430,16 @@ def test_malformed_counts_match_brute_force(spark, data_dir, folder_name):
                 want[(name, reason)] += 1
     got = {(r.table_name, r.reason): r.n_lines for r in feed_jobs.malformed_line_counts(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_options_unquote_limit_and_rating_range(spark):
+    parsed = feeds.parse_survey(_lines(spark, SURVEY_LINES), unquote=True)
+    incomes = {r.household_income for r in parsed.where("valid").collect()}
+    assert "$0 - $29,999" in incomes and '"$0 - $29,999"' not in incomes
+    current = _matches(spark, MATCHES)
+    assert [r.match_id for r in upsets.upsets(current, "Reds", "home", limit=2).collect()] == [3, 1]
+    ratings = _ratings(spark, _mate_fixture())
+    low = similarity.user_similarity(ratings, min_rating=1.0, max_rating=3.0).collect()
+    assert low == []
+    everything = similarity.user_similarity(ratings, min_rating=float("-inf"))
+    assert everything.where("user_a = 1 AND user_b = 15").first().n_common == 30

@@ -98,8 +98,16 @@ def _merge_bucket(
     and 'delta' rows: -1 for each side the old delivery named, +1 for each
     side the new one names, with the upset counts they carried.
     """
-    new = pd.concat(list(batches), ignore_index=True)
-    newest = new.sort_values("_loaded_us", kind="stable").drop_duplicates("match_id", keep="last")
+    # Reduce every chunk to its newest delivery per match as it arrives, so
+    # memory holds at most one row per match, however often one is delivered.
+    newest = None
+    for chunk in batches:
+        merged_chunk = chunk if newest is None else pd.concat([newest, chunk], ignore_index=True)
+        newest = merged_chunk.sort_values("_loaded_us", kind="stable").drop_duplicates(
+            "match_id", keep="last"
+        )
+    if newest is None:
+        return
     if state.exists:
         old = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get)))
     else:

@@ -81,9 +81,15 @@ def kfold_hashed(df: DataFrame, k: int = 5, seed: int = 42, key: str = "line_no"
     return _expand_folds(blocked, k, columns)
 
 
-def user_positions(df: DataFrame, key: str = "user_id", order: str = "line_no") -> DataFrame:
-    """Add ``pos``, each row's 1-based position among its key's rows in ``order``."""
-    return rank_within(df, [key], [order], bucket_by_width(F.col(order), USER_BUCKET_WIDTH))
+def user_positions(
+    df: DataFrame, key: str = "user_id", order: str = "line_no", width: int = USER_BUCKET_WIDTH
+) -> DataFrame:
+    """Add ``pos``, each row's 1-based position among its key's rows in ``order``.
+
+    Rows are ranked per (key, run of ``width`` order values), so one key's
+    rows spread over many tasks when it holds a large share of the table.
+    """
+    return rank_within(df, [key], [order], bucket_by_width(F.col(order), width))
 
 
 def holdout(
@@ -93,14 +99,16 @@ def holdout(
     max_test: int = 0,
     key: str = "user_id",
     order: str = "line_no",
+    width: int = USER_BUCKET_WIDTH,
 ) -> DataFrame:
     """Add ``role``: test for each key's rows at positions start..stop, else train.
 
     With ``max_test > 0`` only the first ``max_test`` eligible rows in file
-    order become test rows; ``max_test <= 0`` means no cap.
+    order become test rows; ``max_test <= 0`` means no cap. ``width`` bounds
+    how many of one key's rows are ranked in one task.
     """
     columns = df.columns
-    ranked = user_positions(df, key, order)
+    ranked = user_positions(df, key, order, width)
     eligible = F.col("pos").between(start, stop)
     if max_test <= 0:
         role = F.when(eligible, F.lit("test")).otherwise(F.lit("train"))

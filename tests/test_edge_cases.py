@@ -443,3 +443,39 @@ def test_options_unquote_limit_and_rating_range(spark):
     assert low == []
     everything = similarity.user_similarity(ratings, min_rating=float("-inf"))
     assert everything.where("user_a = 1 AND user_b = 15").first().n_common == 30
+
+
+def test_hot_user_is_ranked_across_buckets(spark):
+    from pyspark.sql import Window
+
+    # Made-up ratings: user 1 holds two thirds of 3,000 rows in file order.
+    df = spark.range(1, 3001).select(
+        F.when(F.col("id") % 3 == 0, F.col("id") % 7 + 2).otherwise(1).cast("bigint").alias("user_id"),
+        (F.col("id") * 13 % 101).alias("item_id"),
+        F.lit(4.0).alias("rating"),
+        F.col("id").alias("rated_at"),
+        F.col("id").alias("line_no"),
+    ).repartition(6)
+    got = splits.holdout(df, 5, 900, 0, width=64).where("role = 'test'")
+    plain = df.withColumn("p", F.row_number().over(Window.partitionBy("user_id").orderBy("line_no")))
+    want = plain.where(F.col("p").between(5, 900))
+    assert sorted(r.line_no for r in got.collect()) == sorted(r.line_no for r in want.collect())
+
+
+def test_salted_top_k_with_one_dominant_group(spark):
+    from pyspark.sql import Window
+
+    from tallyho.operators.common import top_k_per_group
+
+    # Made-up scores: group 0 holds 9,000 of 10,000 rows.
+    df = spark.range(0, 10000).select(
+        F.when(F.col("id") < 9000, 0).otherwise(F.col("id") % 50 + 1).alias("g"),
+        ((F.col("id") * 7919) % 10007).alias("score"),
+        F.col("id"),
+    )
+    order = [F.col("score").desc(), F.col("id")]
+    got = top_k_per_group(df, ["g"], order, 5, salt=F.col("id"), salts=16)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 5")
+    assert sorted(map(tuple, got.select("g", "rank", "id").collect())) == sorted(
+        map(tuple, want.select("g", "rank", "id").collect())
+    )

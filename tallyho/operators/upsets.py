@@ -22,8 +22,31 @@ from tallyho.operators.common import broadcast_if_small, latest_per_key, top_k_p
 SIDES = ("home", "away")
 
 
-def current_matches(matches: DataFrame) -> DataFrame:
-    """One row per match_id: the delivery with the greatest loaded_at, unchanged."""
+# Columns the upset logic reads from a match delivery.
+UPSET_INPUT_COLUMNS = [
+    "match_id",
+    "loaded_at",
+    "date",
+    "league_id",
+    "league",
+    "team1",
+    "team2",
+    "importance1",
+    "importance2",
+    "score1",
+    "score2",
+]
+
+
+def current_matches(matches: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per match_id: the delivery with the greatest loaded_at.
+
+    With ``columns``, only those are kept, and they are selected before the
+    merge: the newest row travels through the shuffle as one packed value,
+    which the optimizer cannot prune afterwards.
+    """
+    if columns is not None:
+        matches = matches.select(*columns)
     return latest_per_key(matches, ["match_id"], ["loaded_at"])
 
 
@@ -37,7 +60,8 @@ def current_matches_of_team(matches: DataFrame, team: str) -> DataFrame:
     """
     named = (F.col("team1") == F.lit(team)) | (F.col("team2") == F.lit(team))
     ids = matches.where(named).select("match_id").distinct()
-    return current_matches(matches.join(broadcast_if_small(ids), "match_id", "left_semi"))
+    deliveries = matches.join(broadcast_if_small(ids), "match_id", "left_semi")
+    return current_matches(deliveries, UPSET_INPUT_COLUMNS)
 
 
 def with_date_parts(matches: DataFrame) -> DataFrame:

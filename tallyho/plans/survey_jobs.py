@@ -58,9 +58,14 @@ def survey_latest_responses(spark: SparkSession, folder: str, table: str | None
 
 
 def survey_by_age_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Age cross-tabulation over each respondent's latest submission only."""
-    latest = survey.latest_responses(tables.survey_answers(spark, folder))
-    return survey.answer_shares(latest, "age")
+    """Age cross-tabulation over each respondent's latest submission only.
+
+    Only the columns the shares read are carried through the merge.
+    """
+    answers = tables.survey_answers(spark, folder).select(
+        "respondent_id", "submitted_at", "age", "seen_comma", "care_comma", "care_data"
+    )
+    return survey.answer_shares(survey.latest_responses(answers), "age")
 
 
 def survey_answer_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,3 +204,25 @@ def test_incremental_upsert_rewrites_touched_buckets_only(spark, odd, scratch):
     assert bag(after.collect()) == bag(latest_ratings(ratings.unionByName(fixes)).collect())
     rewritten = [d for d in os.listdir(f"{table}/v=1") if d.startswith("bucket=")]
     assert 1 <= len(rewritten) <= 3
+
+
+def test_holdout_files_round_trip(spark, small, scratch):
+    ratings = tables.ratings(spark, small)
+    out = f"{scratch}/holdouts"
+    manifest = {(r.split, r.role): r.n_rows for r in split_jobs.write_holdout_files(spark, ratings, out).collect()}
+    total = ratings.count()
+    assert manifest[("ua", "test")] + manifest[("ua", "train")] == total
+    assert manifest[("ub", "test")] + manifest[("ub", "train")] == total
+    back = split_jobs.read_split_sets(spark, out)
+    for split, start, stop in split_jobs.HOLDOUT_SPLITS:
+        want = splits.holdout(ratings, start, stop, split_jobs.HOLDOUT_MAX_TEST).where("role = 'test'")
+        got = back.where((F.col("split") == split) & (F.col("role") == "test"))
+        assert bag(got.select("user_id", "item_id", "rating", "rated_at").collect()) == bag(
+            want.select("user_id", "item_id", "rating", "rated_at").collect()
+        )
+        folder = f"{out}/split={split}/role=test"
+        keys = []
+        for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
+            with open(f"{folder}/{part}") as fh:
+                keys += [tuple(int(x) for x in line.split("\t")[:2]) for line in fh]
+        assert keys == sorted(keys)

@@ -31,17 +31,53 @@ USER_BUCKET_WIDTH = 1 << 22
 HASH_BUCKET_BITS = 20
 
 
-def file_positions(df: DataFrame, order: str = "line_no", position: str = "pos") -> DataFrame:
-    """Add each row's 1-based position in the order of the unique integer ``order``."""
-    return _positions(df, order, position)[0]
+# Buckets of the quantile-balanced numbering.
+QUANTILE_BUCKETS = 1 << 14
 
 
-def _positions(df: DataFrame, order: str, position: str = "pos") -> tuple[DataFrame, int]:
+def file_positions(
+    df: DataFrame, order: str = "line_no", position: str = "pos", balance: str = "range"
+) -> DataFrame:
+    """Add each row's 1-based position in the order of the unique numeric ``order``.
+
+    ``balance="range"`` (default) buckets the key by value range, which suits
+    dense keys such as file positions; ``balance="quantile"`` buckets it at
+    approximate quantiles, which keeps buckets even for sparse or clustered
+    keys at the cost of a sketch pass.
+    """
+    return _positions(df, order, position, balance)[0]
+
+
+def _positions(
+    df: DataFrame, order: str, position: str = "pos", balance: str = "range"
+) -> tuple[DataFrame, int]:
     """Positions in ``order`` and the row count, from one statistics pass."""
+    if balance == "quantile":
+        return _quantile_positions(df, order, position)
     bucket, bound, rows = position_buckets(df, order, target_buckets=1 << 20, min_width=1 << 16)
     return number_rows(df, [order], bucket, bound, position), rows
 
 
+def _quantile_positions(df: DataFrame, order: str, position: str) -> tuple[DataFrame, int]:
+    """Number rows through buckets cut at approximate quantiles of ``order``.
+
+    The boundaries come from a mergeable quantile sketch; the bucket of a row
+    is found by the JVM's binary search over them (Spark ML ``Bucketizer``),
+    and is non-decreasing in the key, as ``number_rows`` requires.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    rows = df.count()
+    buckets = max(1, min(QUANTILE_BUCKETS, rows))
+    keyed = df.withColumn("_key", F.col(order).cast("double"))
+    discretizer = QuantileDiscretizer(
+        numBuckets=buckets, inputCol="_key", outputCol="_qbucket", relativeError=0.25 / buckets
+    )
+    bucketed = discretizer.fit(keyed).transform(keyed).drop("_key")
+    numbered = number_rows(bucketed, [order], F.col("_qbucket"), buckets + 1, position)
+    return numbered.drop("_qbucket"), rows
+
+
 def _block(position: Column, k: int, total: int) -> Column:
     return (F.call_function("div", (position - 1) * F.lit(k), F.lit(max(total, 1))) + 1).cast("int")
 
@@ -53,13 +89,14 @@ def _expand_folds(blocked: DataFrame, k: int, columns: list[str]) -> DataFrame:
     return expanded.select(F.col("fold").cast("int").alias("fold"), role.alias("role"), *columns)
 
 
-def kfold(df: DataFrame, k: int = 5, order: str = "line_no") -> DataFrame:
+def kfold(df: DataFrame, k: int = 5, order: str = "line_no", balance: str = "range") -> DataFrame:
     """All k folds at once: each row once per fold, role 'test' in its own block.
 
     The output has k * N rows: columns fold, role and the input columns.
+    ``balance`` chooses how positions are bucketed (see ``file_positions``).
     """
     columns = df.columns
-    positioned, total = _positions(df, order)
+    positioned, total = _positions(df, order, balance=balance)
     blocked = positioned.select(*columns, _block(F.col("pos"), k, total).alias("_block"))
     return _expand_folds(blocked, k, columns)
 

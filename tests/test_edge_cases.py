@@ -479,3 +479,15 @@ def test_salted_top_k_with_one_dominant_group(spark):
     assert sorted(map(tuple, got.select("g", "rank", "id").collect())) == sorted(
         map(tuple, want.select("g", "rank", "id").collect())
     )
+
+
+def test_quantile_balanced_positions_on_a_clustered_key(spark):
+    # Made-up order key: 3,000 keys packed near zero and a few far away.
+    near = [(i,) for i in range(3000)]
+    far = [(10**15 + i * 10**12,) for i in range(5)]
+    df = spark.createDataFrame(near + far, "line_no bigint").repartition(4)
+    got = splits.file_positions(df, balance="quantile").orderBy("line_no").collect()
+    assert [r.pos for r in got] == list(range(1, 3006))
+    assert [r.line_no for r in got] == sorted(x for (x,) in near + far)
+    folds = splits.kfold(df, 5, balance="quantile").where("role = 'test'")
+    assert sorted(r["count"] for r in folds.groupBy("fold").count().collect()) == [601] * 5

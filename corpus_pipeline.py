@@ -8,7 +8,7 @@ Every stage works on all documents that the stage before it kept.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.common import read_table, stored
+from tallyho.llm.common import read_table, stored, where_computed
 from tallyho.llm.mixture import mix
 from tallyho.llm.quality import judge
 from tallyho.llm.similar_documents import group_similar
@@ -18,7 +18,7 @@ from tallyho.llm.token_files import encode_documents
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge(docs, read_table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    return where_computed(judge(docs, read_table(spark, sf_dir, "labels")), "kept").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,6 +48,15 @@ def with_possible_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFram
     return rows.withColumn("_bucket", bucket(F.col(key))).join(F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
 
 
+def where_computed(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose ``flag``, a column made by costly expressions, is true.
+
+    A plain filter would be moved below those expressions and repeat each of
+    them for every use; it stays above a column of row numbers.
+    """
+    return df.withColumn("_row", F.monotonically_increasing_id()).where(F.col(flag) & (F.col("_row") >= 0)).drop("_row")
+
+
 def running_sums(values: Column) -> Column:
     """Running sums of an array of bigints, each including its own element.
 

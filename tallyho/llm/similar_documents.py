@@ -38,8 +38,9 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _class(shingles: np.ndarray) -> int:
     """One number for a set, the same in whatever order and place it is found."""
-    a, b = mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)
-    return int(mix(np.array([a + np.uint64(31) * mix(np.array([b]))[0]]))[0].view(np.int64))
+    a = mix(shingles).sum(keepdims=True, dtype=np.uint64)
+    b = mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(keepdims=True, dtype=np.uint64)
+    return int(mix(a + np.uint64(31) * mix(b)).view(np.int64)[0])
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

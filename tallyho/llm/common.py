@@ -11,6 +11,7 @@ from tallyho.session import fresh_folder
 SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 18
 CHUNK = 256
+ROWS_PER_TASK = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,12 +19,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    Later steps then neither repeat the work nor depend on executors that may be lost.
+    Later steps then neither repeat the work nor depend on executors that may
+    be lost. ``rows`` is an upper bound where one is known; small tables are
+    then written by few tasks, whatever the shuffle width.
     """
     folder = fresh_folder(df.sparkSession, name)
+    if rows is not None:
+        df = df.coalesce(1 + rows // ROWS_PER_TASK)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

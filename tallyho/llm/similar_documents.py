@@ -29,6 +29,8 @@ from tallyho.operators.graph import connected_components
 
 CELLS = 1 << 16
 BLOCK = 512
+# Rows of whole sets weigh so many times the rows of other stored tables.
+SET_WEIGHT = 20
 ROWS = 512
 
 
@@ -133,9 +135,9 @@ def _linked(pairs: DataFrame, documents: DataFrame, first: DataFrame, width: int
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = stored(first.join(wanted, "class"), "compared")
+    chosen = stored(first.join(wanted, "class"), "compared", 2 * pairs.count())
     texts = with_possible_keys(documents.select("doc_id", "text"), "doc_id", chosen).join(chosen, "doc_id")
-    whole = stored(texts.select("class", "text").mapInArrow(sets, "class bigint, set binary"), "sets")
+    whole = stored(texts.select("class", "text").mapInArrow(sets, "class bigint, set binary"), "sets", SET_WEIGHT * chosen.count())
     return _with_both(pairs, whole, "set").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -146,9 +148,10 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     task of their own. Pairs with a key's first class were compared before.
     """
     named = shared.join(components.select(F.col("node").alias("class"), "component"), "class", "left")
-    named = stored(named.withColumn("component", F.coalesce("component", "class")), "members")
+    rows = shared.count()
+    named = stored(named.withColumn("component", F.coalesce("component", "class")), "members", rows)
     apart = named.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(apart.where("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart")
+    apart = stored(apart.where("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart", rows)
     members = named.where(F.col("class") != F.col("first")).join(apart, "key").join(counts, "class")
     own = F.pmod(F.hash("class"), F.col("blocks"))
     met = members.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -200,32 +203,34 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     read = stored(classes_and_counts(documents, width), "classes")
     rows = read.where("cell is null").select("doc_id", "n_shingles", "class")
+    n = rows.count()
     cells = np.zeros(CELLS, np.int64)
     for r in read.where("cell is not null").groupBy("cell").agg(F.sum("count").alias("n")).collect():
         cells[r.cell] = r.n
     ranks = np.empty(CELLS, np.uint64)
     ranks[np.argsort(cells, kind="stable")] = np.arange(CELLS, dtype=np.uint64) << np.uint64(48)
-    first = stored(rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "first")
+    first = stored(rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "first", n)
 
     keyed = stored(rare_keys(documents, width, percent, ranks), "keys")
     keys = keyed.where("key is not null").select("key", "class")
-    counts = stored(keyed.where("key is null").groupBy("class").agg(F.first("counts").alias("counts")), "counts")
+    counts = stored(keyed.where("key is null").groupBy("class").agg(F.first("counts").alias("counts")), "counts", n)
     met = keys.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
     shared = stored(keys.join(stored(met.select("key", "first"), "met"), "key").distinct(), "shared")
 
     pairs = shared.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
-    near = stored(_possible(stored(pairs, "pairs"), counts, percent), "near")
-    links = stored(_linked(near, documents, first, width, percent), "links")
+    most = shared.count()
+    near = stored(_possible(stored(pairs, "pairs", most), counts, percent), "near", most)
+    links = stored(_linked(near, documents, first, width, percent), "links", near.count())
     joined = connected_components(links.toDF("src", "dst"))
-    across = stored(_across(shared, joined, counts, percent), "across")
+    across = stored(_across(shared, joined, counts, percent), "across", most)
     more = _linked(across, documents, first, width, percent).toDF("src", "dst")
     edges = joined.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionAll(more)
-    components = stored(connected_components(edges), "components")
+    components = stored(connected_components(edges), "components", n)
 
     member = first.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    member = stored(member, "member")
+    member = stored(member, "member", n)
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = stored(member.select("class", "component").join(stored(smallest, "smallest"), "component").select("class", "component_id"), "named")
+    named = stored(member.select("class", "component").join(stored(smallest, "smallest", n), "component").select("class", "component_id"), "named", n)
     return rows.join(named, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tallyho.session import cut_lineage
 
 
+# A round's edges are written by as many tasks as their number needs.
+EDGES_PER_TASK = 100_000
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
@@ -72,8 +76,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
+    tasks = 1 + current.count() // EDGES_PER_TASK
     for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)))
+        current = cut_lineage(_small_star(_large_star(current)).coalesce(tasks))
         if _is_star_forest(current):
             break
     else:

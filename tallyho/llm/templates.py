@@ -60,9 +60,14 @@ def _places(kinds: str, stride: int) -> Column:
 def windows(texts: DataFrame, key: str) -> DataFrame:
     """(key, place, window, values): each window's hash and the values behind its placeholders."""
     split = texts.select(key, tokens(F.col("text")).alias("_tokens")).withColumn("_kinds", canonical("_tokens"))
-    at = split.select(key, "_tokens", "_kinds", F.explode(_places("_kinds", 1)).alias("place"))
-    held = F.filter(F.arrays_zip(F.slice("_kinds", F.col("place") + 1, WINDOW).alias("kind"), F.slice("_tokens", F.col("place") + 1, WINDOW).alias("value")), lambda x: x["kind"].startswith("\x02"))
-    return at.select(key, "place", _window("_kinds", F.col("place")).alias("window"), F.transform(held, lambda x: x["value"]).alias("values"))
+    part = lambda column, k: F.slice(column, k + 1, WINDOW)
+    held = lambda k: F.filter(F.zip_with(part("_kinds", k), part("_tokens", k), lambda kind, t: F.when(kind.startswith("\x02"), t)), lambda t: t.isNotNull())
+    each = lambda k: F.struct(k.alias("place"), _window("_kinds", k).alias("window"), held(k).alias("values"))
+    # Only finished windows are exploded, so that no row carries a whole text
+    # along, and straight from the expression: of a column, Spark would filter
+    # out empty arrays first and compute each one twice.
+    found = split.select(key, F.explode(F.transform(_places("_kinds", 1), each)).alias("w"))
+    return found.select(key, "w.place", "w.window", "w.values")
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:

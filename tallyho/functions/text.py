@@ -14,16 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the line end
-# lies outside any quoted field.
-COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates fields while a quoted line is split; a line
+# holds no line feed.
+FIELD_MARK = "\n"
 
 # Whole numbers as the JVM's integer parsers accept them (ASCII digits, optional sign).
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Decimal numbers as a float parser accepts them: sign, digits with an optional
 # point and exponent, or NaN / Infinity.
-DECIMAL_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_NUMBER = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def drop_trailing_delimiters(line: Column, delimiter: str) -> Column:
@@ -40,12 +40,22 @@ def split_fields(line: Column, delimiter: str, keep_trailing_empty: bool = False
 def split_quoted_csv(line: Column) -> Column:
     """Split at commas outside double quotes; quotes stay in the values.
 
-    Lines without a double quote take the plain comma split, which gives the
-    same fields; the lookahead is evaluated only for lines that need it.
+    A comma separates fields when an even number of double quotes follows it.
+    The line is cut at its quotes, commas are marked in every second stretch
+    counted from the end, and the rejoined line is split at the marks, so the
+    cost grows with the line's length whatever it holds.
     """
     text = drop_trailing_delimiters(line, ",")
+
+    def marked(stretches: Column) -> Column:
+        def mark(stretch: Column, k: Column) -> Column:
+            outside = (F.size(stretches) - k) % 2 == 1
+            return F.when(outside, F.replace(stretch, F.lit(","), F.lit(FIELD_MARK))).otherwise(stretch)
+
+        return F.split(F.array_join(F.transform(stretches, mark), '"'), FIELD_MARK, -1)
+
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
-        F.split(text, COMMA_OUTSIDE_QUOTES, -1)
+        bind(F.split(text, '"', -1), marked)
     )
 
 

@@ -26,10 +26,20 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _stored_if_large(smallest: DataFrame, tasks: int) -> DataFrame:
+    """Store the minima of a large graph before they are joined.
+
+    A join with an aggregate keeps the aggregate's partitions, and a hub's
+    edges meet in one task; joined with a stored table, they can be split.
+    """
+    return cut_lineage(smallest) if tasks > 1 else smallest
+
+
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     both = _undirected(edges)
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = _stored_if_large(smallest, tasks)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -38,12 +48,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     down = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = _stored_if_large(down.groupBy("u").agg(F.min("v").alias("m")), tasks)
     to_min = down.join(smallest, "u").where(F.col("v") != F.col("m"))
     return (
         to_min.select(F.col("v").alias("src"), F.col("m").alias("dst"))
@@ -78,7 +88,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     tasks = 1 + current.count() // EDGES_PER_TASK
     for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)).coalesce(tasks))
+        current = cut_lineage(_small_star(_large_star(current, tasks), tasks).coalesce(tasks))
         if _is_star_forest(current):
             break
     else:

@@ -26,6 +26,10 @@ SURVEY_LINES = [
 ]
 
 
+# A comma with an even number of double quotes behind it.
+COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
 def _lines(spark, texts):
     rows = [(i + 1, "made-up.csv", i + 1, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
@@ -341,7 +345,6 @@ def _jvm_split(line: str, pattern: str) -> list[str]:
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_survey_split_matches_jvm_semantics(spark, data_dir, folder_name):
     from tallyho.sources import tables
-    from tallyho.functions.text import COMMA_OUTSIDE_QUOTES
 
     lines = tables.lines(spark, f"{data_dir}/{folder_name}", "survey_lines")
     got = {r.line_id: r for r in feeds.parse_survey(lines).collect()}
@@ -411,7 +414,6 @@ def test_malformed_counts_match_brute_force(spark, data_dir, folder_name):
     from collections import Counter
 
     import duckdb
-    from tallyho.functions.text import COMMA_OUTSIDE_QUOTES
     from tallyho.plans import feed_jobs
 
     folder = f"{data_dir}/{folder_name}"

@@ -29,8 +29,9 @@ from tallyho.operators.graph import connected_components
 
 CELLS = 1 << 16
 BLOCK = 512
-# Rows of whole sets weigh so many times the rows of other stored tables.
-SET_WEIGHT = 20
+# Rows of whole sets, and of group counts, weigh so many times the rows of other stored tables.
+SET_WEIGHT = 50
+COUNTS_WEIGHT = 5
 ROWS = 512
 
 
@@ -219,10 +220,10 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     pairs = shared.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
     most = shared.count()
-    near = stored(_possible(stored(pairs, "pairs", most), counts, percent), "near", most)
-    links = stored(_linked(near, documents, first, width, percent), "links", near.count())
+    near = stored(_possible(stored(pairs, "pairs", most), counts, percent), "near", COUNTS_WEIGHT * most)
+    links = stored(_linked(near, documents, first, width, percent), "links", SET_WEIGHT * near.count())
     joined = connected_components(links.toDF("src", "dst"))
-    across = stored(_across(shared, joined, counts, percent), "across", most)
+    across = stored(_across(shared, joined, counts, percent), "across", COUNTS_WEIGHT * most)
     more = _linked(across, documents, first, width, percent).toDF("src", "dst")
     edges = joined.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionAll(more)
     components = stored(connected_components(edges), "components", n)

@@ -3,6 +3,10 @@
 A set's hashes are dealt into groups and counted. Two sets cannot share more
 than the sum over all groups of the smaller count, and the same holds for the
 largest counts below two nodes, so whole nodes are ruled out at once.
+
+Pairs that the tree leaves are tested with many more groups, of which only
+whether the count is odd is kept: every group that is odd in one set alone has
+an element that the other set lacks.
 """
 
 from __future__ import annotations
@@ -11,12 +15,26 @@ import numpy as np
 
 GROUPS = 64
 LEAF = 32
+FINE_GROUPS = 2048
+PAIRS = 1 << 14
 
 
 def group_counts(hashes: np.ndarray) -> np.ndarray:
     return np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
 
 
+def odd_groups(hashes: np.ndarray) -> np.ndarray:
+    """One bit per fine group, set where its count is odd, as 32-bit numbers."""
+    fine = np.bincount((hashes // np.uint64(GROUPS) % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS)
+    return np.packbits((fine & 1).astype(np.uint8)).view("<u4")
+
+
+def may_share(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the odd groups of each pair of rows allow the similarity."""
+    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return may_reach((sizes_a + sizes_b - differ) // 2, sizes_a, sizes_b, percent)
+
+
 def may_reach(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether ``shared`` common elements make sets of sizes a and b similar enough."""
     return 100 * shared >= percent * (a + b - shared)

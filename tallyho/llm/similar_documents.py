@@ -5,8 +5,8 @@ Jaccard similarity of their sets reaches a percentage. No link is lost:
 
 1. Similar sets share one of their rarest shingles, so classes meet under
    these as keys. Rarity comes from counts over all documents.
-2. Every class is compared with the first class under each of its keys. That
-   joins most groups without ever pairing all their members.
+2. Every class is compared with up to four classes under each of its keys, the
+   key's pivots. That joins most groups without ever pairing all their members.
 3. Under keys whose classes are still apart, a tree over group counts finds
    the pairs across that may be similar, block by block.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import read_table, stored, with_possible_keys
-from tallyho.llm.count_tree import GROUPS, CountTree, group_counts, may_reach
+from tallyho.llm.count_tree import FINE_GROUPS, GROUPS, PAIRS, CountTree, group_counts, may_reach, may_share, odd_groups
 from tallyho.llm.shingles import mix, shingle_sets
 from tallyho.operators.graph import connected_components
 
@@ -33,6 +33,10 @@ BLOCK = 512
 SET_WEIGHT = 50
 COUNTS_WEIGHT = 5
 ROWS = 512
+# A key's pivots are its smallest classes after flipping these bits, which draws
+# three as classes are hashes, and the one whose rarest shingles are most common:
+# among near copies, the least edited.
+FLIPS = (0, -1, 0x5555555555555555)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -73,12 +77,15 @@ def classes_and_counts(documents: DataFrame, width: int) -> DataFrame:
 
 
 def rare_keys(documents: DataFrame, width: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """(key, class) for the rarest shingles of each class, and (class, counts) once for each class and task."""
+    """(key, class, common) for the rarest shingles of each class, and (class, counts) once for each class and task.
+
+    ``common`` tells how common these shingles are in the whole corpus.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in _small(batches):
-            keys, owners, new, counts = [], [], [], []
+            keys, owners, common, new, counts = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 if not len(shingles) or (own := _class(shingles)) in seen:
                     continue
@@ -87,18 +94,21 @@ def rare_keys(documents: DataFrame, width: int, percent: int, ranks: np.ndarray)
                 length = len(shingles) - -(-percent * len(shingles) // 100) + 1
                 keys.append(np.partition(by_rarity, length - 1)[:length])
                 owners.append(np.full(length, own, np.int64))
+                common.append(np.full(length, (keys[-1] >> np.uint64(48)).sum() // np.uint64(length), np.int32))
                 new.append(own)
-                counts.append(group_counts(shingles).astype("<u4").tobytes())
+                counts.append(group_counts(shingles).astype("<u4").tobytes() + odd_groups(shingles).tobytes())
             if new:
-                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate(owners)), pa.nulls(sum(map(len, keys)), pa.binary())], names)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(new), pa.int64()), pa.array(new, pa.int64()), pa.array(counts, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(common)), pa.nulls(sum(map(len, keys)), pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(new), pa.int64()), pa.array(new, pa.int64()), pa.nulls(len(new), pa.int32()), pa.array(counts, pa.binary())], names)
 
-    names = ["key", "class", "counts"]
-    return documents.select("text").mapInArrow(read, "key bigint, class bigint, counts binary")
+    names = ["key", "class", "common", "counts"]
+    return documents.select("text").mapInArrow(read, "key bigint, class bigint, common int, counts binary")
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS)
+def _points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Group counts and odd fine groups of each row."""
+    both = np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS + FINE_GROUPS // 32)
+    return both[:, :GROUPS], both[:, GROUPS:]
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -111,8 +121,9 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 def _possible(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (_points(batch.column(f"counts_{end}")).astype(np.int64) for end in "ab")
-            near = may_reach(np.minimum(a, b).sum(axis=1), a.sum(axis=1), b.sum(axis=1), percent)
+            (a, odd_a), (b, odd_b) = (_points(batch.column(f"counts_{end}")) for end in "ab")
+            sizes = a.sum(axis=1, dtype=np.int64), b.sum(axis=1, dtype=np.int64)
+            near = may_reach(np.minimum(a, b).sum(axis=1, dtype=np.int64), *sizes, percent) & may_share(odd_a, odd_b, *sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return _with_both(pairs, counts, "counts").select("a", "b", "counts_a", "counts_b").mapInArrow(read, "a bigint, b bigint")
@@ -146,14 +157,14 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     """Pairs of classes of different components that meet under a key and may be similar.
 
     Keys with many classes are cut into blocks, and every two blocks meet in a
-    task of their own. Pairs with a key's first class were compared before.
+    task of their own. Pairs with a key's pivots were compared before.
     """
     named = shared.join(components.select(F.col("node").alias("class"), "component"), "class", "left")
     rows = shared.count()
     named = stored(named.withColumn("component", F.coalesce("component", "class")), "members", rows)
     apart = named.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     apart = stored(apart.where("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart", rows)
-    members = named.where(F.col("class") != F.col("first")).join(apart, "key").join(counts, "class")
+    members = named.where(~F.array_contains("pivots", F.col("class"))).join(apart, "key").join(counts, "class")
     own = F.pmod(F.hash("class"), F.col("blocks"))
     met = members.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = met.select("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "own", "class", "component", "counts")
@@ -173,7 +184,8 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     def found(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        points = _points(table.column("counts"))
+        points, odd = _points(table.column("counts"))
+        sizes = points.sum(axis=1, dtype=np.int64)
         i, j, own, component, kind = (table.column(c).to_numpy() for c in ("i", "j", "own", "component", "class"))
         some = set()
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -187,7 +199,12 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
             x, y = tree.pairs(tree if i[a] == j[a] else CountTree(points[there]), percent)
             x, y = here[x], there[y]
             new = component[x] != component[y]
-            some.update(zip(np.minimum(kind[x], kind[y])[new].tolist(), np.maximum(kind[x], kind[y])[new].tolist(), strict=True))
+            x, y = x[new], y[new]
+            for k in range(0, len(x), PAIRS):
+                p, q = x[k : k + PAIRS], y[k : k + PAIRS]
+                near = may_share(odd[p], odd[q], sizes[p], sizes[q], percent)
+                one, other = kind[p[near]], kind[q[near]]
+                some.update(zip(np.minimum(one, other).tolist(), np.maximum(one, other).tolist(), strict=True))
         yield pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in some], pa.int64()), "b": pa.array([p[1] for p in some], pa.int64())})
 
     dealt = tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
@@ -213,12 +230,15 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     first = stored(rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "first", n)
 
     keyed = stored(rare_keys(documents, width, percent, ranks), "keys")
-    keys = keyed.where("key is not null").select("key", "class")
+    keys = keyed.where("key is not null").select("key", "class", "common")
     counts = stored(keyed.where("key is null").groupBy("class").agg(F.first("counts").alias("counts")), "counts", n)
-    met = keys.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
-    shared = stored(keys.join(stored(met.select("key", "first"), "met"), "key").distinct(), "shared")
+    flipped = [F.min(F.col("class").bitwiseXOR(F.lit(f).cast("bigint"))).alias(f"p{k}") for k, f in enumerate(FLIPS)]
+    pivots = F.array_distinct(F.array("typical", *[F.col(f"p{k}").bitwiseXOR(F.lit(f).cast("bigint")) for k, f in enumerate(FLIPS)]))
+    met = keys.groupBy("key").agg(F.max_by("class", "common").alias("typical"), *flipped).select("key", pivots.alias("pivots")).where(F.size("pivots") > 1)
+    shared = stored(keys.drop("common").join(stored(met, "met"), "key").distinct(), "shared")
 
-    pairs = shared.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
+    tried = shared.select(F.explode("pivots").alias("pivot"), "class").where("pivot != class")
+    pairs = tried.select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
     most = shared.count()
     near = stored(_possible(stored(pairs, "pairs", most), counts, percent), "near", COUNTS_WEIGHT * most)
     links = stored(_linked(near, documents, first, width, percent), "links", SET_WEIGHT * near.count())

@@ -157,13 +157,16 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     """Pairs of classes of different components that meet under a key and may be similar.
 
     Keys with many classes are cut into blocks, and every two blocks meet in a
-    task of their own. Pairs with a key's pivots were compared before.
+    task of their own. Pairs with a key's pivots were compared before. The
+    shingles of a passage are keys of the same classes, of which one is enough.
     """
     named = shared.join(components.select(F.col("node").alias("class"), "component"), "class", "left")
     rows = shared.count()
     named = stored(named.withColumn("component", F.coalesce("component", "class")), "members", rows)
-    apart = named.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(apart.where("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart", rows)
+    alike = [F.bit_xor("class").alias("x"), F.bit_xor(F.xxhash64("class")).alias("y")]
+    apart = named.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), *alike)
+    apart = apart.where("n > 2 and low < high").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
+    apart = stored(apart.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart", rows)
     members = named.where(~F.array_contains("pivots", F.col("class"))).join(apart, "key").join(counts, "class")
     own = F.pmod(F.hash("class"), F.col("blocks"))
     met = members.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tallyho.llm.common import read_table, stored, with_possible_keys
 
 WINDOW = 8
-# Documents are first searched at every fourth window; any shared run of 11 tokens has one of them.
-STRIDE = 4
 # Share of an item's windows that must be in a document.
 COVERED = 0.5
 NAME = "\x01"
@@ -48,13 +46,18 @@ def canonical(words: str) -> Column:
     return F.transform(words, kind)
 
 
-def _window(kinds: str, k: Column) -> Column:
-    return F.xxhash64(*[F.get(kinds, k + i) for i in range(WINDOW)])
+def plain(words: str) -> Column:
+    """The tokens without the marks of names."""
+    return F.transform(words, lambda t: F.when(t < "\x02", F.substring(t, 2, 1 << 30)).otherwise(t))
 
 
-def _places(kinds: str, stride: int) -> Column:
-    last = F.size(kinds) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride))).otherwise(F.array().cast("array<int>"))
+def _window(kinds: str, k: Column, size: int = WINDOW) -> Column:
+    return F.xxhash64(*[F.get(kinds, k + i) for i in range(size)])
+
+
+def _places(kinds: str, size: int = WINDOW) -> Column:
+    last = F.size(kinds) - size
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
@@ -66,23 +69,39 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     # Only finished windows are exploded, so that no row carries a whole text
     # along, and straight from the expression: of a column, Spark would filter
     # out empty arrays first and compute each one twice.
-    found = split.select(key, F.explode(F.transform(_places("_kinds", 1), each)).alias("w"))
+    found = split.select(key, F.explode(F.transform(_places("_kinds"), each)).alias("w"))
     return found.select(key, "w.place", "w.window", "w.values")
 
 
+def _short_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) for each item of fewer than WINDOW tokens that is in a document; None without such items."""
+    split = lambda texts, key: texts.select(key, tokens(F.col("text")).alias("_tokens")).select(key, plain("_tokens").alias("_plain"))
+    # Missing tokens leave a hash as it is, so this one covers just the item's own.
+    whole = split(benchmark, "item_id").select("item_id", F.size("_plain").alias("size"), _window("_plain", F.lit(0)).alias("window"))
+    short = stored(whole.where(F.col("size").between(1, WINDOW - 1)), "short-items")
+    sizes = sorted(r["size"] for r in short.select("size").distinct().collect())
+    if not sizes:
+        return None
+    runs_of = lambda n: F.transform(_places("_plain", n), lambda k: _window("_plain", k, n))
+    runs = F.concat(*[runs_of(n) for n in sizes])
+    some = with_possible_keys(split(documents, "doc_id").select("doc_id", F.explode(F.array_distinct(runs)).alias("window")), "window", short)
+    return some.join(short, "window").select("doc_id", "item_id").distinct()
+
+
 def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """(doc_id, item_id, n_windows, share, same_values) for each benchmark item found in a document.
 
     An item is found where at least ``covered`` of its windows lie in the
     document in their order, and each placeholder's value in the item always
-    meets the same value in the document and the other way round. Items with
-    fewer than WINDOW tokens, null ones included, are too short to tell and are
-    never found. Both tables' other columns are ignored.
+    meets the same value in the document and the other way round. An item with
+    fewer than WINDOW tokens counts as one window and is found word for word
+    only, as so few words with placeholders would fit unrelated texts. Items
+    without tokens are never found. Both tables' other columns are ignored.
     """
     items = stored(windows(benchmark.select("item_id", "text").distinct(), "item_id"), "item-windows")
     split = documents.select("doc_id", tokens(F.col("text")).alias("_tokens")).withColumn("_kinds", canonical("_tokens"))
-    hashes = F.transform(_places("_kinds", STRIDE), lambda k: _window("_kinds", k))
-    some = with_possible_keys(split.select("doc_id", F.explode(hashes).alias("window")), "window", items)
+    hashes = F.transform(_places("_kinds"), lambda k: _window("_kinds", k))
+    some = with_possible_keys(split.select("doc_id", F.explode(F.array_distinct(hashes)).alias("window")), "window", items)
     suspects = stored(some.join(items.select("window").distinct(), "window", "left_semi").select("doc_id").distinct(), "suspects")
     texts = with_possible_keys(documents.select("doc_id", "text"), "doc_id", suspects).join(suspects, "doc_id", "left_semi")
 
@@ -97,7 +116,11 @@ def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     )
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("_size"))
     shares = best.join(sizes, "item_id").withColumn("share", F.least(F.lit(1.0), F.col("n_windows") / F.col("_size")))
-    return shares.where(F.col("share") >= covered).select("doc_id", "item_id", "n_windows", "share", "same_values")
+    found = shares.where(F.col("share") >= covered).select("doc_id", "item_id", "n_windows", "share", "same_values")
+    short = _short_items(documents, benchmark)
+    if short is None:
+        return found
+    return found.unionByName(short.withColumns({"n_windows": F.lit(1).cast("bigint"), "share": F.lit(1.0), "same_values": F.lit(True)}))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

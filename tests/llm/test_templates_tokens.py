@@ -33,6 +33,18 @@ def test_questions_with_other_values_are_found(spark):
     assert templates.find_items(df, items.limit(0)).count() == templates.find_items(df.limit(0), items).count() == 0
 
 
+def test_short_questions_are_found_at_every_place(spark):
+    questions = {n: " ".join(f"{'abcdefghijklm'[i]}{'xyz'[n % 3]}{n}q" for i in range(n)) for n in range(1, 14)}
+    questions[20] = "Who met Anna in Paris?"
+    filler = "some words before it go here and there"
+    rows = [(100 * n + lead, " ".join([*filler.split()[:lead], q, "and", "more"])) for n, q in questions.items() for lead in range(5)]
+    rows += [(1, "who met anna in london"), (2, "WHO MET ANNA IN PARIS"), (3, None), (100, rows[0][1])]
+    items = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = templates.find_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    want = [(100 * n + lead, n) for n in questions for lead in range(5)] + [(2, 20)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(want)
+
+
 def test_whole_items_in_stored_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     documents = {r.doc_id: " ".join((r.text or "").split()) for r in read_table(spark, folder, "documents").collect()}

@@ -2,7 +2,8 @@
 
 Texts become tokens in which numbers, names and units turn into typed
 placeholders. Windows of tokens that a document shares with a benchmark item
-are lined up, and the values behind the placeholders must match one to one.
+are lined up. Windows that agree word for word always count; for the others,
+the values behind the placeholders must match one to one.
 """
 
 from __future__ import annotations
@@ -60,17 +61,30 @@ def _places(kinds: str, size: int = WINDOW) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
 
 
+def _split(texts: DataFrame, key: str) -> DataFrame:
+    """(key, _tokens, _kinds, _plain): the tokens as they are, with placeholders, and without marks."""
+    split = texts.select(key, tokens(F.col("text")).alias("_tokens"))
+    return split.withColumns({"_kinds": canonical("_tokens"), "_plain": plain("_tokens")})
+
+
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, place, window, values): each window's hash and the values behind its placeholders."""
-    split = texts.select(key, tokens(F.col("text")).alias("_tokens")).withColumn("_kinds", canonical("_tokens"))
+    """(key, place, template, exact, values, window): each window's hashes and the values behind its placeholders.
+
+    ``template`` is the hash with placeholders, ``exact`` the one of the plain
+    tokens. ``window`` is either of them, in a row each where they differ.
+    """
+    split = _split(texts, key)
     part = lambda column, k: F.slice(column, k + 1, WINDOW)
     held = lambda k: F.filter(F.zip_with(part("_kinds", k), part("_tokens", k), lambda kind, t: F.when(kind.startswith("\x02"), t)), lambda t: t.isNotNull())
-    each = lambda k: F.struct(k.alias("place"), _window("_kinds", k).alias("window"), held(k).alias("values"))
+    each = lambda k: F.struct(
+        k.alias("place"), _window("_kinds", k).alias("template"), _window("_plain", k).alias("exact"), held(k).alias("values")
+    )
     # Only finished windows are exploded, so that no row carries a whole text
     # along, and straight from the expression: of a column, Spark would filter
     # out empty arrays first and compute each one twice.
     found = split.select(key, F.explode(F.transform(_places("_kinds"), each)).alias("w"))
-    return found.select(key, "w.place", "w.window", "w.values")
+    hashes = F.array_distinct(F.array("w.template", "w.exact"))
+    return found.select(key, "w.place", "w.template", "w.exact", "w.values", F.explode(hashes).alias("window"))
 
 
 def _short_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
@@ -92,29 +106,35 @@ def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     """(doc_id, item_id, n_windows, share, same_values) for each benchmark item found in a document.
 
     An item is found where at least ``covered`` of its windows lie in the
-    document in their order, and each placeholder's value in the item always
-    meets the same value in the document and the other way round. An item with
+    document in their order. Windows that agree only with placeholders count if
+    each placeholder's value in the item always meets the same value in the
+    document and the other way round; windows with the same words, in capitals
+    or not, always count. ``same_values`` tells that no value differs. An item with
     fewer than WINDOW tokens counts as one window and is found word for word
     only, as so few words with placeholders would fit unrelated texts. Items
     without tokens are never found. Both tables' other columns are ignored.
     """
     items = stored(windows(benchmark.select("item_id", "text").distinct(), "item_id"), "item-windows")
-    split = documents.select("doc_id", tokens(F.col("text")).alias("_tokens")).withColumn("_kinds", canonical("_tokens"))
-    hashes = F.transform(_places("_kinds"), lambda k: _window("_kinds", k))
-    some = with_possible_keys(split.select("doc_id", F.explode(F.array_distinct(hashes)).alias("window")), "window", items)
+    hashes = F.concat(*[F.transform(_places("_kinds"), each) for each in (lambda k: _window("_kinds", k), lambda k: _window("_plain", k))])
+    some = with_possible_keys(_split(documents, "doc_id").select("doc_id", F.explode(F.array_distinct(hashes)).alias("window")), "window", items)
     suspects = stored(some.join(items.select("window").distinct(), "window", "left_semi").select("doc_id").distinct(), "suspects")
     texts = with_possible_keys(documents.select("doc_id", "text"), "doc_id", suspects).join(suspects, "doc_id", "left_semi")
 
-    theirs = items.select("item_id", F.col("place").alias("item_place"), "window", F.col("values").alias("item_values"))
+    theirs = items.select("item_id", "window", *[F.col(c).alias(f"item_{c}") for c in ("place", "template", "exact", "values")])
     met = windows(texts, "doc_id").join(theirs, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("doc")))))
-    lined = met.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("item_place").alias("n_windows"), pairs.alias("pairs"))
+    zipped = F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("doc"))
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("template") == F.col("item_template"), zipped))))
+    exact = F.when(F.col("exact") == F.col("item_exact"), F.col("item_place"))
+    places = {"n_all": F.col("item_place"), "n_exact": exact}
+    counts = [F.size(F.collect_set(p)).cast("bigint").alias(name) for name, p in places.items()]
+    lined = met.groupBy("doc_id", "item_id", "shift").agg(*counts, pairs.alias("pairs"))
     values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    steady = lined.where((values("item") == F.size("pairs")) & (values("doc") == F.size("pairs")))
-    best = steady.groupBy("doc_id", "item_id").agg(
+    steady = (values("item") == F.size("pairs")) & (values("doc") == F.size("pairs"))
+    counted = lined.withColumn("n_windows", F.when(steady, F.col("n_all")).otherwise(F.col("n_exact"))).where("n_windows > 0")
+    best = counted.groupBy("doc_id", "item_id").agg(
         F.sum("n_windows").alias("n_windows"), F.min(F.forall("pairs", lambda p: p["item"] == p["doc"])).alias("same_values")
     )
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("_size"))
     shares = best.join(sizes, "item_id").withColumn("share", F.least(F.lit(1.0), F.col("n_windows") / F.col("_size")))
     found = shares.where(F.col("share") >= covered).select("doc_id", "item_id", "n_windows", "share", "same_values")
     short = _short_items(documents, benchmark)

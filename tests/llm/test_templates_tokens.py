@@ -24,12 +24,13 @@ def test_questions_with_other_values_are_found(spark):
         7: " ".join(QUESTION.split()[:12]),
         8: (QUESTION + ". ") * 50,
         9: QUESTION.upper(),
+        10: QUESTION.replace("120", "85").replace("with Anna", "with Boris").replace("9", "7").replace("3", "5"),
     }
     items = spark.createDataFrame([(0, QUESTION, 1), (0, QUESTION, 1), (1, None, 1), (2, "too short", 1)], "item_id long, text string, doc_id int")
     df = spark.createDataFrame([(i, t, 5) for i, t in texts.items()], "doc_id long, text string, item_id int")
     got = {r.doc_id: r for r in templates.find_items(df, items).collect()}
-    assert set(got) - {3, 9} == {1, 2, 8} and got[1].same_values and not got[2].same_values
-    assert 3 not in got
+    assert set(got) == {1, 2, 3, 8, 9}
+    assert {d for d, r in got.items() if r.same_values} == {1, 8, 9}
     assert templates.find_items(df, items.limit(0)).count() == templates.find_items(df.limit(0), items).count() == 0
 
 

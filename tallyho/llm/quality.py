@@ -17,7 +17,9 @@ from tallyho.llm.common import read_table, words
 
 # The ratios are part of the scoring expression, so their number is small and fixed.
 NGRAM_BUCKETS = 1 << 14
-SMOOTHING = 1.0
+# Runs with the corpus's own shares that are added to those of good documents.
+# With few labels they outweigh chance, and all scores stay near 0.
+SMOOTHING = 1 << 17
 THRESHOLD = -0.08
 # Labelled good documents that the trusted multinomial is fitted on, at most.
 TRUSTED_MOST = 50_000
@@ -76,8 +78,8 @@ def log_ratios(documents: DataFrame, labels: DataFrame, text: str = "text") -> l
     """Per bucket, the log of its share in good documents over its share in all documents.
 
     All documents are counted. If there are more than TRUSTED_MOST good ones,
-    those with the smallest hashed ids stand for them. Without any, all ratios
-    are 0 and the score rejects nothing.
+    those with the smallest hashed ids stand for them. The fewer there are, the
+    nearer all ratios are to 0; without any, the score rejects nothing.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_MOST).withColumn("_good", F.lit(1))
@@ -88,11 +90,8 @@ def log_ratios(documents: DataFrame, labels: DataFrame, text: str = "text") -> l
     counts = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("everywhere"), F.count("_good").alias("good"))
     rows = {r.bucket: r for r in counts.collect()}
     n_good, n_all = (sum(r[c] for r in rows.values()) for c in ("good", "everywhere"))
-    if not n_good:
-        return [0.0] * NGRAM_BUCKETS
-    share = lambda n, total: math.log((n + SMOOTHING) / (total + SMOOTHING * NGRAM_BUCKETS))
-    count = lambda k, c: rows[k][c] if k in rows else 0
-    return [round(share(count(k, "good"), n_good) - share(count(k, "everywhere"), n_all), 3) for k in range(NGRAM_BUCKETS)]
+    ratio = lambda r: math.log((r["good"] * n_all / r["everywhere"] + SMOOTHING) / (n_good + SMOOTHING))
+    return [round(ratio(rows[k]), 3) if k in rows else 0.0 for k in range(NGRAM_BUCKETS)]
 
 
 def with_score(df: DataFrame, ratios: list[float]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import read_table
-from tallyho.llm.quality import quality_verdicts
+from tallyho.llm.quality import judge, quality_verdicts
 
 TEXTS = [
     None,
@@ -58,3 +58,14 @@ def test_verdicts_keep_good_documents_and_reject_most_bad_ones(spark, data_dir):
     assert kept[1] > 0.998 and kept[0] < 0.1
     texts = {r.doc_id: r.text for r in read_table(spark, folder, "documents").where("doc_id < 400").collect()}
     check(verdicts.where("doc_id < 400").collect(), texts)
+
+
+def test_few_labels_reject_no_ordinary_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    good = labels.where("quality = 1")
+    few = spark.createDataFrame(good.orderBy("doc_id").limit(10).collect(), labels.schema)
+    ids = {r.doc_id for r in good.collect()}
+    verdicts = judge(documents, few).select("doc_id", "base_failed", "kept").collect()
+    kept = [r.kept for r in verdicts if r.doc_id in ids and not r.base_failed]
+    assert sum(kept) > 0.98 * len(kept) > 0

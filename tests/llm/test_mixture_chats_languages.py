@@ -77,6 +77,26 @@ def test_only_maximal_conversations_stay(spark):
     assert chats.maximal(df.limit(0)).count() == 0
 
 
+def test_one_id_with_most_turns_is_spread_over_blocks(spark):
+    # Made-up turns: id 0 holds most of them, id 1 begins like it, and some have no id.
+    long = [(0, k // 3, "user", f"text {k:05}") for k in range(6000)]
+    begun = [(1, *t[1:]) for t in long[:2500]]
+    other = [(2, *t[1:]) for t in long[:2499]] + [(2, 900, "user", "end")]
+    lost = [(None, k, "user", "no id") for k in range(50)]
+    df = spark.createDataFrame(long + begun + other + lost, "conv_id long, turn long, role string, text string").repartition(8)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        by_turn = chats.prefixes(df.where("conv_id is not null"))
+        blocks = by_turn.where("conv_id = 0").groupBy("block").count().collect()
+        got = {r.conv_id: r for r in chats.maximal(df).collect()}
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(blocks) > 2 and sum(r["count"] for r in blocks) == 6000
+    assert {c: (r.n_turns, r.n_logs) for c, r in got.items()} == {0: (6000, 1), 2: (2500, 1)}
+    assert [t.text for t in got[0].turns] == [t[3] for t in long]
+
+
 def test_stored_conversations_against_plain_prefixes(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     logs = {}

@@ -2,7 +2,10 @@
 
 Spherical k-means deals the vectors to cells, and cosines are computed between
 blocks of vectors within each cell. No link is lost at a border: a vector also
-visits every other cell in which a vector similar enough to it may lie.
+visits every other cell in which a vector similar enough to it may lie. The
+number of cells is the one that leaves the fewest pairs to compare. The clearer
+the vectors' clusters, the more cells and the less work; vectors spread evenly
+in all directions have borders everywhere, and nearly every two blocks meet.
 
 Dense groups of near copies would make their cell's work grow with the square
 of the group. A centre that has many vectors within half the linking angle gets
@@ -27,14 +30,16 @@ from tallyho.operators.graph import connected_components
 # Centres are fitted to about so many vectors each, drawn by hash, in so many rounds.
 FITTED_TO = 64
 ROUNDS = 3
-# Cells whose centres are more similar than this would exchange most of their vectors.
-APART = 0.5
+# Sample by which the number of cells is chosen.
+TRIED = 1024
 # Vectors within half the linking angle of a centre that make it a ball.
 DENSE = 256
-BLOCK = 4096
+BLOCK = 8192
 CHUNK = 512
 # Keeps rounding errors from dropping vectors at a border.
 MARGIN = 1e-9
+# Cosines in single precision are this exact at least; those that may reach the limit are computed again.
+ROUGHLY = 1e-5
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -79,11 +84,31 @@ def fit_centres(vectors: DataFrame, length: int, count: int) -> np.ndarray:
 
 def far_apart(centres: np.ndarray, most: float) -> np.ndarray:
     """The first centre, and every later one whose cosines with those taken before stay below ``most``."""
-    taken = centres[:1]
+    taken, n = centres.copy(), 1
     for c in centres[1:]:
-        if (taken @ c).max() < most:
-            taken = np.vstack([taken, c])
-    return taken
+        if (taken[:n] @ c).max() < most:
+            taken[n] = c
+            n += 1
+    return taken[:n]
+
+
+def visited(x: np.ndarray, cells: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and all cells that may hold vectors similar enough to it.
+
+    Vectors of another cell lie beyond the plane halfway between both centres.
+    Those as far from the plane as linked vectors can be apart don't visit it.
+    """
+    cosines = x @ cells.T
+    own = cosines.argmax(axis=1)
+    between = np.sqrt(np.maximum(0, 2 - 2 * cells[own] @ cells.T))
+    reach = math.sqrt(2 - 2 * least)
+    return own, cosines[np.arange(len(x)), own][:, None] - cosines <= reach * between + MARGIN
+
+
+def fewest_pairs(sample: np.ndarray, centres: np.ndarray, least: float) -> np.ndarray:
+    """One centre, all of them, or those apart from each other: whichever leave the fewest pairs within cells."""
+    tried = [centres[:1], *[far_apart(centres, most) for most in (0.2, 0.4, 0.6, 0.8)], centres]
+    return min(tried, key=lambda cells: (visited(sample, cells, least)[1].sum(axis=0).astype(float) ** 2).sum())
 
 
 def dense_centres(vectors: DataFrame, length: int, centres: np.ndarray, half: float) -> np.ndarray:
@@ -110,11 +135,9 @@ def placed(vectors: DataFrame, length: int, balls: np.ndarray, cells: np.ndarray
     """
     angle = math.acos(least)
     half, around = math.cos(angle / 2) + MARGIN, math.cos(min(math.pi, 1.5 * angle)) - MARGIN
-    reach = math.sqrt(2 - 2 * least)
-    borders = reach * np.sqrt(np.maximum(0, 2 - 2 * cells @ cells.T)) + MARGIN
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, len(balls) + len(cells)):
+        for batch in pieces(batches, length * (len(balls) + len(cells))):
             x = unit(matrix(batch.column("vector"), length))
             rows = np.arange(len(x))
             places = []
@@ -129,9 +152,7 @@ def placed(vectors: DataFrame, length: int, balls: np.ndarray, cells: np.ndarray
                 for outside in (False, True):
                     r, c = np.nonzero(visits & (in_ball != outside)[:, None])
                     places.append((r, c, False, outside))
-            to_cells = x @ cells.T
-            own = to_cells.argmax(axis=1)
-            visits = to_cells[rows, own][:, None] - to_cells <= borders[own]
+            own, visits = visited(x, cells, least)
             visits[in_ball] = False
             r, c = np.nonzero(visits)
             for home in (False, True):
@@ -184,8 +205,12 @@ def compared(dealt: DataFrame, length: int, least: float) -> DataFrame:
         rows = np.flatnonzero(left)
         columns = rows if same else np.flatnonzero(~left)
         near = np.empty((len(rows), len(columns)), bool)
+        rough, right = units.astype(np.float32), units[columns].T
         for k in range(0, len(rows), CHUNK):
-            near[k : k + CHUNK] = units[rows[k : k + CHUNK]] @ units[columns].T >= least
+            part = rows[k : k + CHUNK]
+            near[k : k + CHUNK] = rough[part] @ rough[columns].T >= least - ROUGHLY
+            some = k + np.flatnonzero(near[k : k + CHUNK].any(axis=1))
+            near[some] = units[rows[some]] @ right >= least
         if same:
             np.fill_diagonal(near, False)
         links = np.zeros(len(node), np.int64)
@@ -241,7 +266,9 @@ def group_near(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     centres = fit_centres(vectors, length, vectors.count())
     half = math.cos(math.acos(least) / 2) + MARGIN
     balls = dense_centres(vectors, length, far_apart(centres, half), half)
-    places = stored(placed(vectors, length, balls, far_apart(centres, APART), least), "places")
+    drawn = vectors.orderBy(F.xxhash64("vector", F.lit(1)), "vector").limit(TRIED).select("vector").collect()
+    cells = fewest_pairs(unit(np.array([r.vector for r in drawn])), centres, least)
+    places = stored(placed(vectors, length, balls, cells, least), "places")
     found = stored(compared(tiles(places), length, least), "links")
 
     inner = F.col("inner")

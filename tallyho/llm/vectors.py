@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Entries of the largest matrix made at a time.
-ENTRIES = 1 << 21
+ENTRIES = 1 << 22
 
 
 def all_finite(vector: Column) -> Column:

@@ -67,6 +67,19 @@ def test_dense_group_is_counted_without_comparing_it(spark, monkeypatch):
     assert seen[0].count() == 1
 
 
+def test_clusters_become_cells(spark):
+    """Clustered vectors are compared within several cells only, and no link at a border is lost."""
+    r = np.random.default_rng(7)
+    middles = r.normal(size=(12, 64))
+    x = near_vectors.unit(np.repeat(middles, 100, axis=0) + 0.5 * r.normal(size=(1200, 64)))
+    cells = near_vectors.fewest_pairs(x[::3], near_vectors.unit(middles), 0.95)
+    own, visits = near_vectors.visited(x, cells, 0.95)
+    assert len(cells) > 4 and (visits.sum(axis=0) ** 2).sum() < len(x) ** 2 / 4
+    near = near_vectors.unit(x + 0.035 * r.normal(size=x.shape))
+    linked = (near * x).sum(axis=1) >= 0.95
+    assert linked.sum() > 100 and visits[linked, near_vectors.visited(near, cells, 0.95)[0][linked]].all()
+
+
 def test_no_vectors(spark):
     assert group_near(table(spark, [])).collect() == []
     assert whiten(table(spark, [])).collect() == []

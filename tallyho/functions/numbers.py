@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,23 @@ def cosine_score(sum_xy: Column, sum_xx: Column, sum_yy: Column) -> Column:
 def double_text(value: Column) -> Column:
     """Shortest decimal text that reads back as the same double (100.0, 33.33)."""
     return value.cast("string")
+
+
+def chi_square_tail(x: float | None, degrees: int | None) -> float | None:
+    """Upper tail of the chi-square distribution at ``x``.
+
+    The finite sums for whole degrees of freedom, each term from its logarithm,
+    so that neither large values nor many degrees overflow.
+    """
+    if x is None or degrees is None:
+        return None
+    half = x / 2
+    if half <= 0:
+        return 1.0
+    start = 0.0 if degrees % 2 == 0 else 0.5
+    logs = (
+        (start + k) * math.log(half) - half - math.lgamma(start + k + 1)
+        for k in range(degrees // 2)
+    )
+    total = math.fsum(math.exp(t) for t in logs)
+    return min(1.0, total if degrees % 2 == 0 else total + math.erfc(math.sqrt(half)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyho.operators import ratings as rating_ops
+from tallyho.operators import sittings
 from tallyho.session import fresh_folder
 from tallyho.sources import sinks, tables
 
@@ -30,6 +31,21 @@ def fold_rating_model_eval(spark: SparkSession, folder: str, k: int = 5) -> Data
     return rating_ops.fold_model_eval(tables.ratings(spark, folder), k)
 
 
+def rating_sittings(spark: SparkSession, folder: str, gap: int = sittings.GAP) -> DataFrame:
+    """Every user's ratings by sitting, a pause of over ``gap`` seconds ending one."""
+    return sittings.sittings(tables.ratings(spark, folder), gap)
+
+
+RATING_SITTINGS_SQL = f"""WITH marked AS (
+  SELECT *, coalesce(rated_at - lag(rated_at) OVER w > {sittings.GAP}, true) AS new
+  FROM ratings WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)
+), numbered AS (
+  SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting FROM marked
+)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
+  count(DISTINCT item_id) AS n_items, avg(rating) FILTER (WHERE rating IN (1, 2, 3, 4, 5)) AS mean_rating
+FROM numbered GROUP BY user_id, sitting"""
+
 LATEST_RATINGS_SQL = """
 SELECT user_id, item_id, rating, rated_at, line_no FROM ratings
 QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, line_no DESC) = 1

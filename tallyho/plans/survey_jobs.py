@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyho.operators import survey
+from tallyho.operators import group_tests, survey, survey_weights
 from tallyho.session import fresh_folder
 from tallyho.sources import sinks, tables
 
@@ -73,6 +73,18 @@ def survey_answer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return survey.answer_profile(tables.survey_answers(spark, folder))
 
 
+def survey_group_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the answers to each question differ between the groups of each demographic."""
+    columns = ["respondent_id", "submitted_at", *survey.DIMENSIONS, *group_tests.QUESTIONS]
+    answers = tables.survey_answers(spark, folder).select(*columns)
+    return group_tests.group_tests(survey.latest_responses(answers))
+
+
+def survey_weighted_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten answer percentages per group, weighted to the population, with sampling errors."""
+    return survey_weights.weighted_shares(tables.survey_answers(spark, folder))
+
+
 def _share_sql(answer_col: str, value: str) -> str:
     k = f"count(*) FILTER (WHERE {answer_col} = '{value}')"
     return f"CAST((20000 * {k} + count(*)) // (2 * count(*)) AS DOUBLE) / 100"

@@ -1,217 +1,47 @@
 """Keep every team's upset totals current while match deliveries stream in.
 
-Deliveries may arrive in any order and late. A match counts only by its
-delivery with the greatest loaded_at, so the job keeps each match's current
-loaded_at, team names and upset flags in Spark's checkpointed state
-(``applyInPandasWithState``). State is keyed by a hash bucket of match_id:
-one state value holds the matches of its bucket as columns, and one call per
-bucket and batch merges the bucket's new deliveries with pandas, vectorised,
-instead of one Python call per match. When a newer delivery arrives the merge
-emits retraction rows for what the old one contributed and addition rows for
-the new one; an older or repeated delivery emits nothing. The upset flags are
-computed by Spark expressions before the state step, so the Python part only
-compares timestamps. The bucket count defaults to a multiple of the
-session's shuffle partitions, so it grows with the cluster the job is sized
-for, and is recorded beside the checkpoint: a restarted query keys its state
-the same way.
-
-Each batch writes the per-team sums of its delta rows and upserts the rows
-that became current into a current-matches table (the side output; an upsert
-replayed after a restart leaves the same content). Team totals are the sums
-of all delta batches; a team is listed while at least one current match
-names it.
+Deliveries may arrive in any order, late or repeated. A match counts only by
+its delivery with the greatest loaded_at, so every batch is reduced to its
+newest delivery per match and upserted into a current-matches table. The
+totals are those of that table. A batch replayed after a restart upserts the
+same rows and so changes nothing; the query's checkpoint makes sure that no
+delivery is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyho.operators import upsets
+from tallyho.session import fresh_folder
 from tallyho.sources.sinks import read_current, upsert_latest
-from tallyho.session import fresh_folder, shuffle_width
 from tallyho.sources.tables import MATCH_COLUMNS
-from tallyho.streaming.common import is_dir, read_batches, run_to_end, stream_table, write_batch
-
-STATE_SCHEMA = StructType(
-    [
-        StructField("match_id", ArrayType(LongType())),
-        StructField("loaded_us", ArrayType(LongType())),
-        StructField("team1", ArrayType(StringType())),
-        StructField("team2", ArrayType(StringType())),
-        StructField("home", ArrayType(LongType())),
-        StructField("away", ArrayType(LongType())),
-    ]
-)
-
-# State buckets per shuffle partition when no bucket count is given.
-BUCKETS_PER_PARTITION = 16
-
-DELTA_FIELDS = [
-    StructField("kind", StringType()),
-    StructField("team", StringType()),
-    StructField("d_present", LongType()),
-    StructField("d_home", LongType()),
-    StructField("d_away", LongType()),
-]
-
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("team", StringType()),
-        StructField("present", LongType()),
-        StructField("home_upsets", LongType()),
-        StructField("away_upsets", LongType()),
-    ]
-)
-
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def _flagged(deliveries: DataFrame, n_buckets: int) -> DataFrame:
-    """Deliveries with their state bucket, loaded_at in microseconds and upset flags."""
-    dated = upsets.with_date_parts(deliveries)
-    return dated.select(
-        F.pmod(F.xxhash64("match_id"), F.lit(n_buckets)).alias("_bucket"),
-        *MATCH_COLUMNS,
-        F.timestamp_diff(
-            "MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("loaded_at")
-        ).alias("_loaded_us"),
-        upsets.home_upset().cast("long").alias("_home"),
-        upsets.away_upset().cast("long").alias("_away"),
-    )
+from tallyho.streaming.common import run_to_end, stream_table
 
+KEYS, ORDER = ["match_id"], ["loaded_at"]
 
-_STATE_COLUMNS = ["match_id", "_loaded_us", "team1", "team2", "_home", "_away"]
 
-
-def _merge_bucket(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge one bucket's new deliveries with its current matches.
-
-    Emits, for every match whose current delivery changes, one 'current' row
-    and 'delta' rows: -1 for each side the old delivery named, +1 for each
-    side the new one names, with the upset counts they carried.
-    """
-    # Reduce every chunk to its newest delivery per match as it arrives, so
-    # memory holds at most one row per match, however often one is delivered.
-    newest = None
-    for chunk in batches:
-        merged_chunk = chunk if newest is None else pd.concat([newest, chunk], ignore_index=True)
-        newest = merged_chunk.sort_values("_loaded_us", kind="stable").drop_duplicates(
-            "match_id", keep="last"
-        )
-    if newest is None:
-        return
-    if state.exists:
-        old = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get)))
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype=newest[c].dtype) for c in _STATE_COLUMNS})
-    merged = newest.merge(old, on="match_id", how="left", suffixes=("", "_old"))
-    changed = merged[merged["_loaded_us_old"].isna() | (merged["_loaded_us"] > merged["_loaded_us_old"])]
-    if changed.empty:
-        return
-    kept = old[~old["match_id"].isin(changed["match_id"])]
-    current = pd.concat([kept, changed[_STATE_COLUMNS]], ignore_index=True)
-    state.update(
-        tuple(
-            current[c].astype("int64").tolist() if c not in ("team1", "team2") else current[c].tolist()
-            for c in _STATE_COLUMNS
-        )
-    )
-    had = changed[changed["_loaded_us_old"].notna()]
-    rows = changed[MATCH_COLUMNS]
-    parts = [rows.assign(kind="current", team=None, d_present=0, d_home=0, d_away=0)]
-    for team, home, away, sign, source in [
-        ("team1", "_home", None, 1, changed),
-        ("team2", None, "_away", 1, changed),
-        ("team1_old", "_home_old", None, -1, had),
-        ("team2_old", None, "_away_old", -1, had),
-    ]:
-        if source.empty:
-            continue
-        parts.append(
-            source[MATCH_COLUMNS].assign(
-                kind="delta",
-                team=source[team].to_numpy(),
-                d_present=sign,
-                d_home=sign * source[home].astype("int64").to_numpy() if home else 0,
-                d_away=sign * source[away].astype("int64").to_numpy() if away else 0,
-            )
-        )
-    out = pd.concat(parts, ignore_index=True)
-    yield out[[f.name for f in DELTA_FIELDS] + MATCH_COLUMNS]
-
-
-def _bucket_count(spark: SparkSession, state_dir: str, requested: int | None) -> int:
-    """The state bucket count of this checkpoint: recorded once, reused on restart."""
-    path = f"{state_dir}/n_buckets"
-    if is_dir(spark, path):
-        return int(spark.read.text(path).first()[0])
-    n = requested or BUCKETS_PER_PARTITION * shuffle_width(spark)
-    spark.createDataFrame([(str(n),)], "value string").coalesce(1).write.text(path)
-    return n
-
-
-def maintain_team_totals(
-    deliveries: DataFrame, state_dir: str, n_buckets: int | None = None
-) -> None:
-    """Run the stateful merge over everything available in the ``deliveries`` stream."""
-    n_buckets = _bucket_count(deliveries.sparkSession, state_dir, n_buckets)
-    flagged = _flagged(deliveries, n_buckets)
-    output_schema = StructType(
-        DELTA_FIELDS + [f for f in deliveries.schema.fields if f.name in MATCH_COLUMNS]
-    )
-    changes = flagged.groupBy("_bucket").applyInPandasWithState(
-        _merge_bucket,
-        output_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def maintain_current_matches(deliveries: DataFrame, state_dir: str) -> None:
+    """Upsert everything available in the ``deliveries`` stream into the current matches."""
+    table = f"{state_dir}/current_matches"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        deltas = (
-            batch.where(F.col("kind") == "delta")
-            .groupBy("team")
-            .agg(
-                F.sum("d_present").alias("present"),
-                F.sum("d_home").alias("home_upsets"),
-                F.sum("d_away").alias("away_upsets"),
-            )
-        )
-        write_batch(deltas, f"{state_dir}/team_deltas", batch_id)
-        current = batch.where(F.col("kind") == "current").select(*MATCH_COLUMNS)
-        upsert_latest(batch.sparkSession, f"{state_dir}/current_matches", current, ["match_id"], ["loaded_at"])
-        batch.unpersist()
-
-    run_to_end(changes, sink, f"{state_dir}/checkpoint")
-
+        upsert_latest(batch.sparkSession, table, batch.select(*MATCH_COLUMNS), KEYS, ORDER)
 
-def team_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained totals: team, home_upsets, away_upsets, zeros kept."""
-    deltas = read_batches(spark, f"{state_dir}/team_deltas", TOTALS_SCHEMA)
-    summed = deltas.groupBy("team").agg(
-        F.sum("present").alias("present"),
-        F.sum("home_upsets").alias("home_upsets"),
-        F.sum("away_upsets").alias("away_upsets"),
-    )
-    return summed.where(F.col("present") > 0).select("team", "home_upsets", "away_upsets")
+    run_to_end(deliveries, sink, f"{state_dir}/checkpoint")
 
 
 def current_matches(spark: SparkSession, state_dir: str, schema: StructType) -> DataFrame:
-    """The side output: the current-matches table the stream keeps upserted."""
-    return read_current(spark, f"{state_dir}/current_matches", schema)
+    """The current-matches table that the stream keeps upserted."""
+    return read_current(spark, f"{state_dir}/current_matches", schema, KEYS, ORDER)
 
 
-def upset_counts_streaming(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
-    """Stream ``match_results`` from ``folder`` and return the maintained team totals."""
+def upset_counts_streaming(
+    spark: SparkSession, folder: str, state_dir: str | None = None
+) -> DataFrame:
+    """Stream ``match_results`` from ``folder`` and return every team's totals."""
     state_dir = state_dir or fresh_folder(spark, "upset-stream")
-    maintain_team_totals(stream_table(spark, folder, "match_results"), state_dir)
-    return team_totals(spark, state_dir)
+    deliveries = stream_table(spark, folder, "match_results")
+    maintain_current_matches(deliveries, state_dir)
+    return upsets.team_upset_totals(current_matches(spark, state_dir, deliveries.schema))

@@ -7,7 +7,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from tallyho.operators import graph, similarity, splits
+from tallyho.operators import graph, similarity, splits, upsets
 from tallyho.plans import split_jobs
 from tallyho.sources import sinks, tables
 from tallyho.streaming import ratings_ingest, similarity_stream, survey_stream, upset_stream
@@ -83,14 +83,14 @@ def test_upset_stream_survives_restart_and_late_rows(spark, odd, scratch):
     schema, files = _stage(spark, odd, "match_results", scratch, parts=5)
     landing, state = f"{scratch}/landing", f"{scratch}/state"
     _land(files, landing, 3)
-    upset_stream.maintain_team_totals(stream_files(spark, landing, schema, max_files_per_trigger=2), state)
+    upset_stream.maintain_current_matches(stream_files(spark, landing, schema, max_files_per_trigger=2), state)
     _land(files, landing, len(files))
-    upset_stream.maintain_team_totals(stream_files(spark, landing, schema, max_files_per_trigger=2), state)
+    upset_stream.maintain_current_matches(stream_files(spark, landing, schema, max_files_per_trigger=2), state)
     from tallyho.plans import upset_jobs
 
-    got = upset_stream.team_totals(spark, state)
-    assert bag(got.collect()) == bag(upset_jobs.team_upset_totals(spark, odd).collect())
     current = upset_stream.current_matches(spark, state, schema)
+    got = upsets.team_upset_totals(current)
+    assert bag(got.collect()) == bag(upset_jobs.team_upset_totals(spark, odd).collect())
     assert bag(current.collect()) == bag(upset_jobs.current_matches(spark, odd).collect())
 
 
@@ -190,20 +190,22 @@ def test_read_lines_numbers_each_file(spark, scratch):
     assert len({r.line_id for r in got}) == len(got)
 
 
-def test_incremental_upsert_rewrites_touched_buckets_only(spark, odd, scratch):
+def test_small_upsert_writes_only_its_own_rows(spark, odd, scratch):
     from tallyho.operators.ratings import latest_ratings
 
     table = f"{scratch}/current"
     ratings = tables.ratings(spark, odd)
-    sinks.upsert_latest(spark, table, ratings, ["user_id", "item_id"], ["rated_at", "line_no"])
+    keys, order = ["user_id", "item_id"], ["rated_at", "line_no"]
+    assert sinks.read_current(spark, table, ratings.schema, keys, order).count() == 0
+    sinks.upsert_latest(spark, table, ratings, keys, order)
     # Made-up corrections: three re-ratings with a later time.
     fixes = ratings.orderBy("line_no").limit(3).withColumn("rated_at", F.col("rated_at") + 1).withColumn(
         "rating", F.lit(2.0)
     )
     after = sinks.upsert_latest(spark, table, fixes, ["user_id", "item_id"], ["rated_at", "line_no"])
     assert bag(after.collect()) == bag(latest_ratings(ratings.unionByName(fixes)).collect())
-    rewritten = [d for d in os.listdir(f"{table}/v=1") if d.startswith("bucket=")]
-    assert 1 <= len(rewritten) <= 3
+    kept = latest_ratings(ratings).count()
+    assert spark.read.parquet(table).count() == kept + fixes.count()
 
 
 def test_holdout_files_round_trip(spark, small, scratch):

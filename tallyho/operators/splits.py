@@ -18,10 +18,11 @@ rows is split across buckets too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators.common import bucket_by_width, number_rows, position_buckets, rank_within
+from tallyho.session import cut_lineage
 
 # Bucket width, in positions of the order column, for per-user ranking: at
 # most this many rows of one user are ranked in one task.
@@ -129,6 +130,33 @@ def user_positions(
     return rank_within(df, [key], [order], bucket_by_width(F.col(order), width))
 
 
+def nth_smallest(df: DataFrame, order: str, n: int) -> int | None:
+    """The n-th smallest value of the unique integer column ``order``; None with under n + 1 rows.
+
+    Rows are counted per run of values first, and only the run that holds the
+    wanted one is put in order.
+    """
+    bucket, _, rows = position_buckets(df, order, target_buckets=1 << 20, min_width=1 << 16)
+    if rows <= n:
+        return None
+    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    until = F.sum("n").over(Window.orderBy("bucket"))
+    run = counts.withColumn("until", until).where(F.col("until") >= n).orderBy("bucket").first()
+    within = df.where(bucket == run.bucket).select(order).orderBy(order)
+    return within.limit(n - (run.until - run.n)).agg(F.max(order)).first()[0]
+
+
+def holdout_role(
+    ranked: DataFrame, start: int, stop: int, max_test: int = 0, order: str = "line_no"
+) -> Column:
+    """test or train for rows ranked by ``user_positions``; see ``holdout``."""
+    test = F.col("pos").between(start, stop)
+    last = nth_smallest(ranked.where(test), order, max_test) if max_test > 0 else None
+    if last is not None:
+        test &= F.col(order) <= last
+    return F.when(test, F.lit("test")).otherwise(F.lit("train"))
+
+
 def holdout(
     df: DataFrame,
     start: int,
@@ -142,16 +170,11 @@ def holdout(
 
     With ``max_test > 0`` only the first ``max_test`` eligible rows in file
     order become test rows; ``max_test <= 0`` means no cap. ``width`` bounds
-    how many of one key's rows are ranked in one task.
+    how many of one key's rows are ranked in one task. A capped split reads
+    the ranked rows twice, and so keeps them in the checkpoint folder.
     """
-    columns = df.columns
     ranked = user_positions(df, key, order, width)
-    eligible = F.col("pos").between(start, stop)
-    if max_test <= 0:
-        role = F.when(eligible, F.lit("test")).otherwise(F.lit("train"))
-        return ranked.select(role.alias("role"), *columns)
-    candidates = ranked.where(eligible).select(*columns)
-    rest = ranked.where(~eligible).select(F.lit("train").alias("role"), *columns)
-    numbered = file_positions(candidates, order, "_k")
-    capped = F.when(F.col("_k") <= max_test, F.lit("test")).otherwise(F.lit("train"))
-    return numbered.select(capped.alias("role"), *columns).unionByName(rest)
+    if max_test > 0:
+        ranked = cut_lineage(ranked)
+    role = holdout_role(ranked, start, stop, max_test, order)
+    return ranked.select(role.alias("role"), *df.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import splits
-from tallyho.session import fresh_folder
+from tallyho.session import cut_lineage, fresh_folder
 from tallyho.sources import sinks, tables
 
 # Largest number of test rows per holdout split.
@@ -68,12 +68,16 @@ def write_kfold_files(spark: SparkSession, ratings: DataFrame, out: str, k: int
 def write_holdout_files(
     spark: SparkSession, ratings: DataFrame, out: str, max_test: int = HOLDOUT_MAX_TEST
 ) -> DataFrame:
-    """Write both holdout splits under ``out``/split=s/role=r."""
-    parts = [
-        splits.holdout(ratings, start, stop, max_test).withColumn("split", F.lit(name))
+    """Write both holdout splits under ``out``/split=s/role=r; users' rows are ranked once for both."""
+    ranked = cut_lineage(splits.user_positions(ratings))
+    roles = [
+        F.struct(
+            F.lit(name).alias("split"),
+            splits.holdout_role(ranked, start, stop, max_test).alias("role"),
+        )
         for name, start, stop in HOLDOUT_SPLITS
     ]
-    both = parts[0].unionByName(parts[1])
+    both = ranked.select(F.inline(F.array(*roles)), *ratings.columns)
     sinks.write_tsv_sets(both, out, ["split", "role"], ["user_id", "item_id", "line_no"], _file_columns())
     return sinks.written_set_sizes(spark, out, ["split", "role"])
 

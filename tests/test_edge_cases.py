@@ -493,3 +493,16 @@ def test_quantile_balanced_positions_on_a_clustered_key(spark):
     assert [r.line_no for r in got] == sorted(x for (x,) in near + far)
     folds = splits.kfold(df, 5, balance="quantile").where("role = 'test'")
     assert sorted(r["count"] for r in folds.groupBy("fold").count().collect()) == [601] * 5
+
+
+def test_capped_holdout_finds_its_last_row(spark):
+    """Sparse file positions; the cap falls at any place among the eligible rows."""
+    from tallyho.operators.splits import holdout, nth_smallest
+
+    places = [k * k * 1000 - 5 for k in range(60)]
+    df = spark.createDataFrame([(k % 3, p) for k, p in enumerate(places)], "user_id int, line_no bigint")
+    for n in (1, 7, 59):
+        assert nth_smallest(df, "line_no", n) == places[n - 1]
+    assert nth_smallest(df, "line_no", 60) is None
+    test = holdout(df, 2, 4, max_test=5).where("role = 'test'").collect()
+    assert sorted(r.line_no for r in test) == places[3:8]

@@ -147,7 +147,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, first: DataFrame, width: int
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = stored(first.join(wanted, "class"), "compared", 2 * pairs.count())
+    chosen = stored(first.select("class", "doc_id").join(wanted, "class"), "compared", 2 * pairs.count())
     texts = with_possible_keys(documents.select("doc_id", "text"), "doc_id", chosen).join(chosen, "doc_id")
     whole = stored(texts.select("class", "text").mapInArrow(sets, "class bigint, set binary"), "sets", SET_WEIGHT * chosen.count())
     return _with_both(pairs, whole, "set").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
@@ -230,20 +230,26 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
         cells[r.cell] = r.n
     ranks = np.empty(CELLS, np.uint64)
     ranks[np.argsort(cells, kind="stable")] = np.arange(CELLS, dtype=np.uint64) << np.uint64(48)
-    first = stored(rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "first", n)
+    of_class = [F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")]
+    first = stored(rows.where("class is not null").groupBy("class").agg(*of_class), "first", n)
 
     keyed = stored(rare_keys(documents, width, percent, ranks), "keys")
     keys = keyed.where("key is not null").select("key", "class", "common")
     counts = stored(keyed.where("key is null").groupBy("class").agg(F.first("counts").alias("counts")), "counts", n)
     flipped = [F.min(F.col("class").bitwiseXOR(F.lit(f).cast("bigint"))).alias(f"p{k}") for k, f in enumerate(FLIPS)]
     pivots = F.array_distinct(F.array("typical", *[F.col(f"p{k}").bitwiseXOR(F.lit(f).cast("bigint")) for k, f in enumerate(FLIPS)]))
+    # Most keys have one class. Only the others are worth their pivots.
+    often = keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    keys = stored(keys.join(stored(often, "often"), "key"), "repeated")
     met = keys.groupBy("key").agg(F.max_by("class", "common").alias("typical"), *flipped).select("key", pivots.alias("pivots")).where(F.size("pivots") > 1)
     shared = stored(keys.drop("common").join(stored(met, "met"), "key").distinct(), "shared")
 
     tried = shared.select(F.explode("pivots").alias("pivot"), "class").where("pivot != class")
     pairs = tried.select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
     most = shared.count()
-    near = stored(_possible(stored(pairs, "pairs", most), counts, percent), "near", COUNTS_WEIGHT * most)
+    # Sets whose sizes differ too much can't be similar, whatever they share.
+    sized = _with_both(pairs, first, "size").where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    near = stored(_possible(stored(sized.select("a", "b"), "pairs", most), counts, percent), "near", COUNTS_WEIGHT * most)
     links = stored(_linked(near, documents, first, width, percent), "links", SET_WEIGHT * near.count())
     joined = connected_components(links.toDF("src", "dst"))
     across = stored(_across(shared, joined, counts, percent), "across", COUNTS_WEIGHT * most)

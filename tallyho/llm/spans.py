@@ -36,9 +36,17 @@ class Pattern:
 CONTEXT_GAIN = 0.3
 
 
-def _spans(text: Column, matches: Column, gaps: Column, rank: int, p: Pattern) -> Column:
-    """``gaps`` are the stretches of text around the matches, one more than there are matches."""
-    steps = F.transform(matches, lambda m, k: (F.length(F.get(gaps, k)) + F.when(k > 0, F.length(F.get(matches, k - 1))).otherwise(0)).cast("bigint"))
+def _steps(matches: Column, gaps: Column) -> Column:
+    """How far each match starts behind the one before it.
+
+    ``gaps`` are the stretches of text around the matches, one more than there are matches.
+    """
+    before = F.concat(F.array(F.lit("")), matches)
+    steps = F.zip_with(gaps, before, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
+    return F.slice(steps, 1, F.size(matches))
+
+
+def _spans(matches: Column, gaps: Column, steps: Column, rank: int, p: Pattern) -> Column:
     near = lambda k: F.concat_ws(" ", F.substring(F.get(gaps, k), -CONTEXT, CONTEXT), F.substring(F.get(gaps, k + 1), 1, CONTEXT))
     gain = lambda k: F.when(near(k).rlike(p.context), CONTEXT_GAIN).otherwise(0.0) if p.context else F.lit(0.0)
     found = F.zip_with(
@@ -72,11 +80,14 @@ def with_spans(df: DataFrame, patterns: Sequence[Pattern], text: str = "text", i
     for k, p in enumerate(patterns):
         gaps = F.when(F.size(f"_m{k}") > 0, F.split(text, p.regex, -1)).otherwise(none)
         out = out.withColumn(f"_g{k}", gaps)
+    # As columns, the steps are worked out once and not for every chunk of their sums.
+    for k in range(len(patterns)):
+        out = out.withColumn(f"_s{k}", _steps(F.col(f"_m{k}"), F.col(f"_g{k}")))
     each = [
-        F.when(F.size(f"_m{k}") > 0, _spans(F.col(text), F.col(f"_m{k}"), F.col(f"_g{k}"), k, p)).otherwise(F.array().cast(SPAN))
+        F.when(F.size(f"_m{k}") > 0, _spans(F.col(f"_m{k}"), F.col(f"_g{k}"), F.col(f"_s{k}"), k, p)).otherwise(F.array().cast(SPAN))
         for k, p in enumerate(patterns)
     ]
-    return out.withColumn(into, F.sort_array(F.concat(*each))).drop(*[f"_{x}{k}" for k in range(len(patterns)) for x in "mg"])
+    return out.withColumn(into, F.sort_array(F.concat(*each))).drop(*[f"_{x}{k}" for k in range(len(patterns)) for x in "mgs"])
 
 
 def listed(spans: Column) -> Column:

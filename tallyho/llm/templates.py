@@ -106,7 +106,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     """(doc_id, item_id, n_windows, share, same_values) for each benchmark item found in a document.
 
     An item is found where at least ``covered`` of its windows lie in the
-    document in their order. Windows that agree only with placeholders count if
+    document, each counted once. Windows that agree only with placeholders count if
     each placeholder's value in the item always meets the same value in the
     document and the other way round; windows with the same words, in capitals
     or not, always count. ``same_values`` tells that no value differs. An item with
@@ -125,17 +125,17 @@ def find_items(documents: DataFrame, benchmark: DataFrame, covered: float = COVE
     zipped = F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("doc"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("template") == F.col("item_template"), zipped))))
     exact = F.when(F.col("exact") == F.col("item_exact"), F.col("item_place"))
-    places = {"n_all": F.col("item_place"), "n_exact": exact}
-    counts = [F.size(F.collect_set(p)).cast("bigint").alias(name) for name, p in places.items()]
-    lined = met.groupBy("doc_id", "item_id", "shift").agg(*counts, pairs.alias("pairs"))
+    places = [F.collect_set("item_place").alias("all"), F.collect_set(exact).alias("exact")]
+    lined = met.groupBy("doc_id", "item_id", "shift").agg(*places, pairs.alias("pairs"))
     values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
     steady = (values("item") == F.size("pairs")) & (values("doc") == F.size("pairs"))
-    counted = lined.withColumn("n_windows", F.when(steady, F.col("n_all")).otherwise(F.col("n_exact"))).where("n_windows > 0")
-    best = counted.groupBy("doc_id", "item_id").agg(
-        F.sum("n_windows").alias("n_windows"), F.min(F.forall("pairs", lambda p: p["item"] == p["doc"])).alias("same_values")
-    )
+    # A window counts once, however often the document repeats it.
+    same = F.forall("pairs", lambda p: p["item"] == p["doc"]).alias("same")
+    each = lined.select("doc_id", "item_id", same, F.explode(F.when(steady, F.col("all")).otherwise(F.col("exact"))).alias("place"))
+    once = each.groupBy("doc_id", "item_id", "place").agg(F.min("same").alias("same"))
+    best = once.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n_windows"), F.min("same").alias("same_values"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("_size"))
-    shares = best.join(sizes, "item_id").withColumn("share", F.least(F.lit(1.0), F.col("n_windows") / F.col("_size")))
+    shares = best.join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("_size"))
     found = shares.where(F.col("share") >= covered).select("doc_id", "item_id", "n_windows", "share", "same_values")
     short = _short_items(documents, benchmark)
     if short is None:

@@ -1,6 +1,8 @@
 """Benchmark search on made-up questions, and the round trip of token files."""
 
 import os
+import random
+import re
 import zlib
 
 import numpy as np
@@ -34,6 +36,49 @@ def test_questions_with_other_values_are_found(spark):
     assert templates.find_items(df, items.limit(0)).count() == templates.find_items(df.limit(0), items).count() == 0
 
 
+def lined_up(doc, item):
+    """Share of an item's windows that lie in a document word for word, or with other values that stay the same."""
+
+    def split(text):
+        marked = re.sub(r"(?<=[\w,;] )([A-Z])(?=[a-z])", "\x01\\1", text).lower()
+        words = [w for w in re.split(r"[^\w\x01]+", marked) if w]
+        kinds = []
+        for k, w in enumerate(words):
+            unit = k and words[k - 1][0].isdigit() and w in templates.UNITS
+            kinds.append("#" if w[0].isdigit() else "@" if w[0] == "\x01" else "%" if unit else w)
+        return [w.strip("\x01") for w in words], kinds
+
+    (doc_words, doc_kinds), (words, kinds) = split(doc), split(item)
+    n, found = templates.WINDOW, set()
+    for shift in range(-len(words), len(doc_words)):
+        places = [p for p in range(len(words) - n + 1) if 0 <= p + shift <= len(doc_words) - n]
+        alike = [p for p in places if kinds[p : p + n] == doc_kinds[p + shift : p + shift + n]]
+        exact = {p for p in places if words[p : p + n] == doc_words[p + shift : p + shift + n]}
+        pairs = {(words[k], doc_words[k + shift]) for p in alike for k in range(p, p + n) if kinds[k] in "#@%"}
+        steady = len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)
+        found |= exact | (set(alike) if steady else set())
+    return len(found) / (len(words) - n + 1)
+
+
+def test_found_items_equal_plain_search(spark):
+    """Parts of a question, once or many times over, with other values or words between them."""
+    r = random.Random(4)
+    words = QUESTION.split()
+    texts = [" ".join(words[:8]) + " again " + " and ".join([" ".join(words[8:16])] * 20), "so " + (" ".join(words[3:12]) + " ") * 40]
+    for _ in range(60):
+        parts = []
+        for _ in range(r.randrange(1, 5)):
+            a = r.randrange(len(words))
+            part = " ".join(words[a : a + r.randrange(6, 28)])
+            parts.append(part.replace("Anna", r.choice(["Anna", "Boris"])).replace("120", r.choice(["120", "7"])))
+        texts.append(" then ".join(parts))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.share for x in templates.find_items(df, spark.createDataFrame([(0, QUESTION)], "item_id long, text string")).collect()}
+    shares = {k: lined_up(t, QUESTION) for k, t in enumerate(texts)}
+    assert got == pytest.approx({k: s for k, s in shares.items() if s >= templates.COVERED})
+    assert 5 < len(got) < len(texts) - 5 and 1 not in got
+
+
 def test_short_questions_are_found_at_every_place(spark):
     questions = {n: " ".join(f"{'abcdefghijklm'[i]}{'xyz'[n % 3]}{n}q" for i in range(n)) for n in range(1, 14)}
     questions[20] = "Who met Anna in Paris?"
@@ -67,7 +112,7 @@ def test_elias_fano_is_small():
     assert len(encode(values)) * 8 < 11.5 * len(values)
 
 
-TEXTS = [None, "", " ", "It's 3.14, isn't it?\n\nYes  no \n x", "naïve Ünï²3 àb — \U0001f600 <|endoftext|>", "a,b. c.d\n e\nF", " lead", "word " * 4000, "x" * 5000]
+TEXTS = [None, "", " ", "It's 3.14, isn't it?\n\nYes  no \n x", "naïve Ünï²3 àb — \U0001f600 <|endoftext|>", "a,b. c.d\n e\nF", "end.<|endoftext|> Next<|endoftext|>", " lead", "word " * 4000, "x" * 5000]
 
 
 @pytest.mark.parametrize("rows", ["odd cases", "table"])
@@ -79,7 +124,6 @@ def test_token_files_hold_what_the_tokenizer_returns(spark, data_dir, tmp_path,
     if rows != "table":
         df = spark.createDataFrame([(i * 3 - 5, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int").repartition(4)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = {r.doc_id: r for r in token_files.encode_documents(df).collect()}
     start = 0
     for r in sorted(df.collect(), key=lambda r: r.doc_id):

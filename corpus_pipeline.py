@@ -18,7 +18,9 @@ from tallyho.llm.token_files import encode_documents
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return where_computed(judge(docs, read_table(spark, sf_dir, "labels")), "kept").select(docs.columns)
+    # Packed, a document's own columns are safe from those of the verdict.
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return where_computed(judge(packed, read_table(spark, sf_dir, "labels")), "kept").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

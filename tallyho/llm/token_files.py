@@ -28,14 +28,16 @@ BLOCK_IDS = 1 << 20
 BATCH = 256
 CACHED = 400_000
 BLOCKS = "part int, block int, start bigint, n_ids bigint, width int, doc_ids binary, bounds binary, ids binary"
-# Places where a byte-level tokenizer always begins anew, whatever stands around them.
-_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-_CUT = re.compile(rf"(?<=[{_LETTER}])(?=[ .,\n])|(?<=[.,])(?= [{_LETTER}])|(?<=\S\n)(?=[{_LETTER}])")
-_PLAIN = re.compile(rf" [{_LETTER}]+")
+# A byte-level tokenizer begins anew at every space between words. Where a space has
+# white space around it, they may belong together.
+_UNSURE = re.compile(r"\s (?!\S)")
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+# Longer words are not kept, as they hardly come again.
+LONGEST = 64
 
 
 class Encoder:
-    """Encodes texts piece by piece and keeps the ids of pieces it has met."""
+    """Encodes texts word by word and keeps the ids of words it has met."""
 
     _made: dict[str, Encoder] = {}
 
@@ -46,6 +48,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     @classmethod
     def get(cls, path: str) -> Encoder:
@@ -53,28 +56,33 @@ class Encoder:
             cls._made[path] = cls(path)
         return cls._made[path]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Words behind a space are encoded as one text and told apart by word number; other pieces one by one."""
-        words = [p for p in pieces if _PLAIN.fullmatch(p)]
-        if words:
-            found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-            ids, at = np.array(found.ids, self.kind), np.array(found.word_ids, np.int64)
-            cuts = np.searchsorted(at, np.arange(len(words) + 1))
-            for k, p in enumerate(words):
-                self.known[p] = ids[cuts[k] : cuts[k + 1]].tobytes()
-        others = [p for p in pieces if not _PLAIN.fullmatch(p)]
-        for p, e in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
-            self.known[p] = np.array(e.ids, self.kind).tobytes()
+    def _learn(self, words: list[str]) -> None:
+        texts = [w[1:] if w[:1] == " " else " " + w for w in words]
+        for w, e in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self.known[w] = np.array(e.ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes, the same as from encoding it whole."""
+        """Ids of each text as bytes, the same as from encoding it whole.
+
+        Texts are cut into words, which stand for themselves with a space
+        before them. The first word has none, and is marked by one instead.
+        """
         if len(self.known) > CACHED:
-            self.known.clear()
-        cut = [_CUT.split(t) for t in texts]
-        new = {p for pieces in cut for p in pieces if p not in self.known}
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            # Words that come again are taken over, and the others forgotten at the next turn.
+            self.known, self.before = {}, self.known
+        cut = [_BETWEEN.split(t) if _UNSURE.search(t) else t.split(" ") for t in texts]
+        for words in cut:
+            words[0] = " " + words[0]
+        new = set().union(*cut).difference(self.known)
+        again = new.intersection(self.before)
+        self.known.update((w, self.before[w]) for w in again)
+        new -= again
+        self._learn(list(new))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        for w in new:
+            if len(w) > LONGEST:
+                del self.known[w]
+        return found
 
 
 def _block(part: int, block: int, start: int, ids: list[bytes], docs: list[int], kind: np.dtype) -> pa.RecordBatch:

@@ -112,7 +112,7 @@ def test_elias_fano_is_small():
     assert len(encode(values)) * 8 < 11.5 * len(values)
 
 
-TEXTS = [None, "", " ", "It's 3.14, isn't it?\n\nYes  no \n x", "naïve Ünï²3 àb — \U0001f600 <|endoftext|>", "a,b. c.d\n e\nF", "end.<|endoftext|> Next<|endoftext|>", " lead", "word " * 4000, "x" * 5000]
+TEXTS = [None, "", " ", "It's 3.14, isn't it?\n\nYes  no \n x", "naïve Ünï²3 àb — \U0001f600 <|endoftext|>", "a,b. c.d\n e\nF", "end.<|endoftext|> Next<|endoftext|>", " lead", "word " * 4000, "a  b   c \n d\n e \n", "  two\t x\n ", "x \u00a0 y \x1c z", "\n \n", "it 's don't  're", "x" * 5000]
 
 
 @pytest.mark.parametrize("rows", ["odd cases", "table"])
@@ -132,3 +132,15 @@ def test_token_files_hold_what_the_tokenizer_returns(spark, data_dir, tmp_path,
         assert (got[r.doc_id].start, got[r.doc_id].n_tokens, got[r.doc_id].ids_crc32) == want, r.text
         start += len(ids)
     assert token_files.encode_documents(df.limit(0)).count() == 0
+
+
+def test_words_are_forgotten_in_turn(monkeypatch):
+    """With a small memory, the ids stay those of whole texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "CACHED", 20)
+    encoder, r = token_files.Encoder(path), random.Random(3)
+    for _ in range(60):
+        texts = ["".join(r.choice(["a", "Bc", " ", " ", "\n", "'s", "12", ".", "é", "\u3000", "\t", "z" * 70]) for _ in range(r.randrange(30))) for _ in range(5)]
+        whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)] == whole
+        assert len(encoder.known) < 20 + 5 * 30 and not any(len(w) > token_files.LONGEST for w in encoder.known)

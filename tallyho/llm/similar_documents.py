@@ -126,6 +126,7 @@ def _possible(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
             near = may_reach(np.minimum(a, b).sum(axis=1, dtype=np.int64), *sizes, percent) & may_share(odd_a, odd_b, *sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
+    counts = with_possible_keys(counts, "class", pairs.select(F.explode(F.array("a", "b")).alias("class")))
     return _with_both(pairs, counts, "counts").select("a", "b", "counts_a", "counts_b").mapInArrow(read, "a bigint, b bigint")
 
 
@@ -167,7 +168,9 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     apart = named.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), *alike)
     apart = apart.where("n > 2 and low < high").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
     apart = stored(apart.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "apart", rows)
-    members = named.where(~F.array_contains("pivots", F.col("class"))).join(apart, "key").join(counts, "class")
+    others = named.where(~F.array_contains("pivots", F.col("class"))).drop("pivots")
+    members = stored(others.join(apart, "key"), "apart-members", rows)
+    members = members.join(with_possible_keys(counts, "class", members), "class")
     own = F.pmod(F.hash("class"), F.col("blocks"))
     met = members.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = met.select("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "own", "class", "component", "counts")

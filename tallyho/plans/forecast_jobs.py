@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyho.operators import forecasts, goal_ratings
+from tallyho.operators import forecasts, goal_ratings, season
 from tallyho.sources import tables
 
 
@@ -23,6 +23,11 @@ def team_goal_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return goal_ratings.goal_ratings(tables.match_results(spark, folder))
 
 
+def season_title_odds(spark: SparkSession, folder: str, first: str = "2025-07-01", last: str = "2026-06-30") -> DataFrame:
+    """Every team's expected points and chance to win its league in the season of these days."""
+    return season.title_odds(tables.match_results(spark, folder), first, last)
+
+
 _CURRENT = """SELECT * FROM match_results
   QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1"""
 _OUTCOME = """CASE WHEN score1 > score2 THEN 'home' WHEN score2 > score1 THEN 'away'

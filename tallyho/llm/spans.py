@@ -21,7 +21,8 @@ class Pattern:
     ``hint`` is a cheap pattern that every text with a match contains; texts
     without it are not searched. ``valid`` tests a match's text. ``score`` is
     its confidence, raised by ``CONTEXT_GAIN`` when ``context`` matches nearby.
-    Matches that score under ``least`` are dropped.
+    Matches that score under ``least`` are dropped. ``version`` tells later
+    forms of a pattern from earlier ones where findings are kept.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Pattern:
     score: float = 1.0
     context: str = ""
     least: float = 0.0
+    version: int = 1
 
 
 CONTEXT_GAIN = 0.3
@@ -65,17 +67,20 @@ def _spans(matches: Column, gaps: Column, steps: Column, rank: int, p: Pattern)
     return F.transform(kept, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind", "score")])).cast(SPAN)
 
 
-def with_spans(df: DataFrame, patterns: Sequence[Pattern], text: str = "text", into: str = "spans") -> DataFrame:
+def with_spans(df: DataFrame, patterns: Sequence[Pattern], text: str = "text", into: str = "spans", only: str | None = None) -> DataFrame:
     """Add all spans of all patterns, by start and then in the patterns' order.
 
     Starts and ends count code points, ends exclusive. A pattern's matches are
     leftmost and do not overlap; those that fail ``valid`` are dropped without
-    another try inside them. Null texts have no spans.
+    another try inside them. Null texts have no spans. ``only`` names a column
+    with the kinds to search each text for; without it, all are.
     """
     none = F.array().cast("array<string>")
     out = df
     for k, p in enumerate(patterns):
         has = F.col(text).rlike(p.hint)
+        if only:
+            has = F.array_contains(only, p.kind) & has
         out = out.withColumn(f"_m{k}", F.when(has, F.regexp_extract_all(text, F.lit(p.regex), F.lit(0))).otherwise(none))
     for k, p in enumerate(patterns):
         gaps = F.when(F.size(f"_m{k}") > 0, F.split(text, p.regex, -1)).otherwise(none)

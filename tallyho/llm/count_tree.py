@@ -6,7 +6,8 @@ largest counts below two nodes, so whole nodes are ruled out at once.
 
 Pairs that the tree leaves are tested with many more groups, of which only
 whether the count is odd is kept: every group that is odd in one set alone has
-an element that the other set lacks.
+an element that the other set lacks. Large sets would fill these groups evenly,
+so they have about one group per element besides.
 """
 
 from __future__ import annotations
@@ -23,18 +24,36 @@ def group_counts(hashes: np.ndarray) -> np.ndarray:
     return np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
 
 
-def odd_groups(hashes: np.ndarray) -> np.ndarray:
+def odd_groups(hashes: np.ndarray, groups: int = FINE_GROUPS) -> np.ndarray:
     """One bit per fine group, set where its count is odd, as 32-bit numbers."""
-    fine = np.bincount((hashes // np.uint64(GROUPS) % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS)
+    fine = np.bincount((hashes // np.uint64(GROUPS) % np.uint64(groups)).astype(np.int64), minlength=groups)
     return np.packbits((fine & 1).astype(np.uint8)).view("<u4")
 
 
+def odd_groups_of_large(hashes: np.ndarray) -> np.ndarray:
+    """The same for as many groups as the set has elements, rounded up to a power of two; nothing for small sets."""
+    if len(hashes) <= FINE_GROUPS:
+        return np.zeros(0, "<u4")
+    return odd_groups(hashes, 1 << (len(hashes) - 1).bit_length())
+
+
 def may_share(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether the odd groups of each pair of rows allow the similarity."""
     differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
     return may_reach((sizes_a + sizes_b - differ) // 2, sizes_a, sizes_b, percent)
 
 
+def large_may_share(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> bool:
+    """``may_share`` for two sets by ``odd_groups_of_large``; true where one of them has none."""
+    if not len(a) or not len(b):
+        return True
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        # Half as many groups: each is the union of one from either half.
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return bool(may_share(a[None], b[None], size_a, size_b, percent)[0])
+
+
 def may_reach(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether ``shared`` common elements make sets of sizes a and b similar enough."""
     return 100 * shared >= percent * (a + b - shared)

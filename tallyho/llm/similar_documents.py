@@ -23,7 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import read_table, stored, with_possible_keys
-from tallyho.llm.count_tree import FINE_GROUPS, GROUPS, PAIRS, CountTree, group_counts, may_reach, may_share, odd_groups
+from tallyho.llm.count_tree import (
+    FINE_GROUPS,
+    GROUPS,
+    PAIRS,
+    CountTree,
+    group_counts,
+    large_may_share,
+    may_reach,
+    may_share,
+    odd_groups,
+    odd_groups_of_large,
+)
 from tallyho.llm.shingles import mix, shingle_sets
 from tallyho.operators.graph import connected_components
 
@@ -96,7 +107,7 @@ def rare_keys(documents: DataFrame, width: int, percent: int, ranks: np.ndarray)
                 owners.append(np.full(length, own, np.int64))
                 common.append(np.full(length, (keys[-1] >> np.uint64(48)).sum() // np.uint64(length), np.int32))
                 new.append(own)
-                counts.append(group_counts(shingles).astype("<u4").tobytes() + odd_groups(shingles).tobytes())
+                counts.append(_packed(group_counts(shingles)) + odd_groups(shingles).tobytes() + odd_groups_of_large(shingles).tobytes())
             if new:
                 yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(common)), pa.nulls(sum(map(len, keys)), pa.binary())], names)
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(new), pa.int64()), pa.array(new, pa.int64()), pa.nulls(len(new), pa.int32()), pa.array(counts, pa.binary())], names)
@@ -105,10 +116,19 @@ def rare_keys(documents: DataFrame, width: int, percent: int, ranks: np.ndarray)
     return documents.select("text").mapInArrow(read, "key bigint, class bigint, common int, counts binary")
 
 
-def _points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Group counts and odd fine groups of each row."""
-    both = np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS + FINE_GROUPS // 32)
-    return both[:, :GROUPS], both[:, GROUPS:]
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all their lowest ones first: the others are mostly zeros, which shuffles then compress away."""
+    return counts.astype("<u4").view(np.uint8).reshape(GROUPS, 4).T.tobytes()
+
+
+def _points(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Group counts and odd fine groups of each row, and those of large sets."""
+    rows = column.to_pylist()
+    fixed = 4 * GROUPS + FINE_GROUPS // 8
+    both = np.frombuffer(b"".join(r[:fixed] for r in rows), np.uint8).reshape(-1, fixed)
+    counts = np.ascontiguousarray(both[:, : 4 * GROUPS].reshape(-1, 4, GROUPS).transpose(0, 2, 1))
+    odd = np.ascontiguousarray(both[:, 4 * GROUPS :]).view("<u4")
+    return counts.view("<u4")[:, :, 0], odd, [np.frombuffer(r, "<u4", offset=fixed) for r in rows]
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -121,9 +141,11 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 def _possible(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (a, odd_a), (b, odd_b) = (_points(batch.column(f"counts_{end}")) for end in "ab")
+            (a, odd_a, large_a), (b, odd_b, large_b) = (_points(batch.column(f"counts_{end}")) for end in "ab")
             sizes = a.sum(axis=1, dtype=np.int64), b.sum(axis=1, dtype=np.int64)
             near = may_reach(np.minimum(a, b).sum(axis=1, dtype=np.int64), *sizes, percent) & may_share(odd_a, odd_b, *sizes, percent)
+            for k in np.flatnonzero(near):
+                near[k] = large_may_share(large_a[k], large_b[k], sizes[0][k], sizes[1][k], percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return _with_both(pairs, counts, "counts").select("a", "b", "counts_a", "counts_b").mapInArrow(read, "a bigint, b bigint")
@@ -187,7 +209,7 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
     def found(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        points, odd = _points(table.column("counts"))
+        points, odd, large = _points(table.column("counts"))
         sizes = points.sum(axis=1, dtype=np.int64)
         i, j, own, component, kind = (table.column(c).to_numpy() for c in ("i", "j", "own", "component", "class"))
         some = set()
@@ -206,6 +228,7 @@ def _across(shared: DataFrame, components: DataFrame, counts: DataFrame, percent
             for k in range(0, len(x), PAIRS):
                 p, q = x[k : k + PAIRS], y[k : k + PAIRS]
                 near = may_share(odd[p], odd[q], sizes[p], sizes[q], percent)
+                near[near] = [large_may_share(large[m], large[n], sizes[m], sizes[n], percent) for m, n in zip(p[near], q[near], strict=True)]
                 one, other = kind[p[near]], kind[q[near]]
                 some.update(zip(np.minimum(one, other).tolist(), np.maximum(one, other).tolist(), strict=True))
         yield pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in some], pa.int64()), "b": pa.array([p[1] for p in some], pa.int64())})

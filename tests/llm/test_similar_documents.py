@@ -9,7 +9,7 @@ import pytest
 
 from tallyho.llm import shingles, similar_documents
 from tallyho.llm.common import read_table
-from tallyho.llm.count_tree import CountTree, group_counts
+from tallyho.llm.count_tree import CountTree, group_counts, large_may_share, odd_groups_of_large
 
 
 def plain_groups(texts, width, percent):
@@ -96,3 +96,16 @@ def test_tree_finds_all_pairs_that_counts_allow():
     shared, sizes = np.minimum(points[:, None], points[None]).sum(axis=2), points.sum(axis=1)
     want = np.argwhere(100 * shared >= 60 * (sizes[:, None] + sizes[None] - shared))
     assert sorted(zip(x.tolist(), y.tolist())) == [tuple(p) for p in want.tolist()]
+
+
+def test_large_sets_are_told_apart_by_odd_groups():
+    numbers = np.random.default_rng(5)
+    for n, m in [(3000, 3000), (4090, 4100), (9000, 8000), (2000, 2100)]:
+        for shared in (0, min(n, m) // 2, min(n, m) * 95 // 100, min(n, m)):
+            hashes = numbers.integers(0, 1 << 63, n + m - shared, dtype=np.uint64)
+            a, b = hashes[:n], hashes[n - shared :]
+            may = large_may_share(odd_groups_of_large(a), odd_groups_of_large(b), n, m, 85)
+            if 100 * shared >= 85 * (n + m - shared):
+                assert may
+            elif min(n, m) > 2048 and 2 * shared <= min(n, m):
+                assert not may

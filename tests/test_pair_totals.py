@@ -31,3 +31,10 @@ def test_many_user_pairs_are_never_shuffled(ratings, monkeypatch):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchanges and not any("user_a" in line for line in exchanges)
     assert few and bag(many.collect()) == few
+
+
+def test_many_banded_pairs_are_never_shuffled(ratings, monkeypatch):
+    few, many = _both_ways(similarity.similarity_bands, ratings, monkeypatch)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "user_a" in line for line in plan.splitlines())
+    assert {row[0] for row in few} == {"all", "good", "bad"} and bag(many.collect()) == few

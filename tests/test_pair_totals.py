@@ -38,3 +38,11 @@ def test_many_banded_pairs_are_never_shuffled(ratings, monkeypatch):
     plan = many._jdf.queryExecution().executedPlan().toString()
     assert not any("Exchange" in line and "user_a" in line for line in plan.splitlines())
     assert {row[0] for row in few} == {"all", "good", "bad"} and bag(many.collect()) == few
+
+
+def test_only_the_best_partners_of_a_cell_are_shuffled(ratings, monkeypatch):
+    few, many = _both_ways(lambda rows: item_affinity.liked_together(rows, k=3), ratings, monkeypatch)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "user_a" in line for line in plan.splitlines())
+    assert any("Window" in line and "cell#" in line for line in plan.splitlines())
+    assert few and bag(many.collect()) == few

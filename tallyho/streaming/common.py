@@ -66,6 +66,11 @@ def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
     return sorted(chosen.values())
 
 
+def count_batches(spark: SparkSession, root: str) -> int:
+    """The number of batches with a complete attempt."""
+    return len(_complete_attempts(spark, root)) if is_dir(spark, root) else 0
+
+
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All written micro-batches of a sink, one attempt each, with their ``batch`` id."""
     with_batch = StructType([*schema.fields, StructField("batch", LongType())])

@@ -1,14 +1,15 @@
 """Keep all user-pair similarities current while ratings stream in.
 
-The liked ratings are joined with themselves as a stream-stream inner join on
-item: Spark keeps every liked row seen so far in its checkpointed join state,
-and each new row meets every earlier liked row of the same item exactly once.
-As in the batch job, each item is cut into ``blocks`` parts per side so that
-one popular item's rows and pairs spread over several state partitions.
-
-Each batch sums its new co-ratings per pair (sum xy, sum x^2, sum y^2, count)
-and writes them to its own folder; the maintained similarity adds the sums of
-all batches and applies the cosine on read, so it equals the batch result.
+Every batch stores its liked ratings and pairs them with each other and with
+the earlier ones of the same items, so each two ratings meet exactly once. The
+pairs are added up where they arise (``tallyho.operators.pair_sums``); neither
+they nor copies of the ratings are kept in the stream's own state, which is
+only how far it has read.
+
+The sums per pair of users (sum xy, sum x^2, sum y^2, count) of each batch go
+to its own folder; the maintained similarity adds the sums of all batches and
+applies the cosine on read, so it equals the batch result. A batch repeated
+after a failure meets the same earlier ratings and writes the same sums.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tallyho.functions.numbers import cosine_score
-from tallyho.operators.similarity import liked
+from tallyho.operators.common import broadcast_if_small
+from tallyho.operators.pair_sums import sums_between, sums_within
+from tallyho.operators.similarity import combinations, liked
 from tallyho.session import fresh_folder
-from tallyho.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from tallyho.streaming.common import count_batches, read_batches, run_to_end, stream_table, write_batch
 
 SUMS_SCHEMA = StructType(
     [
@@ -34,48 +37,49 @@ SUMS_SCHEMA = StructType(
 )
 
 
-def _side(rows: DataFrame, blocks: int, user: str, value: str, own: str, other: str) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
-    return rows.select(
-        "item_id",
-        F.col("user_id").alias(user),
-        F.col("rating").alias(value),
-        F.pmod(row_hash, F.lit(blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other),
+def _batch_sums(ratings: DataFrame, batch_id: int, blocks: int) -> DataFrame:
+    """Sums of the pairs that a batch adds: of two of its ratings, or of one and an earlier one."""
+    new, earlier = ratings.where(F.col("batch") == batch_id), ratings.where(F.col("batch") < batch_id)
+    per_item = ratings.where(F.col("batch") <= batch_id).groupBy("item_id").agg(
+        F.count_if(F.col("batch") == batch_id).alias("new"), F.count_if(F.col("batch") < batch_id).alias("old")
     )
+    totals = [F.sum("new"), F.sum("old"), F.sum(combinations(F.col("new"))), F.sum(F.col("new") * F.col("old"))]
+    n_new, n_old, within, between = (n or 0 for n in per_item.where("new > 0").agg(*totals).first())
+    sums = sums_within(new, within, n_new, least_blocks=blocks)
+    if between:
+        items = broadcast_if_small(new.select("item_id").distinct())
+        met = earlier.join(items, "item_id", "left_semi")
+        sums = sums.unionByName(sums_between(new, met, between, n_new + n_old, blocks))
+    return sums
 
 
-def maintain_pair_sums(left: DataFrame, right: DataFrame, state_dir: str, blocks: int = 4) -> None:
-    """Run the co-rating join over two readings of the same rating stream."""
-    cols = ["user_id", "item_id", "rating", "line_no"]
-    a = _side(liked(left).select(*cols), blocks, "user_a", "x", "_ba", "_bb").alias("a")
-    b = _side(liked(right).select(*cols), blocks, "user_b", "y", "_bb2", "_ba2").alias("b")
-    joined = a.join(
-        b,
-        (F.col("a.item_id") == F.col("b.item_id"))
-        & (F.col("a._ba") == F.col("b._ba2"))
-        & (F.col("a._bb") == F.col("b._bb2"))
-        & (F.col("a.user_a") < F.col("b.user_b")),
-    ).select("user_a", "user_b", "x", "y")
+def maintain(ratings: DataFrame, state_dir: str, blocks: int = 4) -> None:
+    """Add the pairs of everything available in the ``ratings`` stream to the sums.
+
+    Users are cut into ``blocks`` blocks or more.
+    """
+    rows = liked(ratings).select("user_id", "item_id", "rating")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("user_a", "user_b").agg(
-            F.sum(F.col("x") * F.col("y")).alias("xy"),
-            F.sum(F.col("x") * F.col("x")).alias("xx"),
-            F.sum(F.col("y") * F.col("y")).alias("yy"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        write_batch(sums, f"{state_dir}/pair_sums", batch_id)
+        write_batch(batch, f"{state_dir}/liked", batch_id)
+        stored = read_batches(batch.sparkSession, f"{state_dir}/liked", rows.schema)
+        write_batch(_batch_sums(stored, batch_id, blocks), f"{state_dir}/pair_sums", batch_id)
+
+    run_to_end(rows, sink, f"{state_dir}/checkpoint")
 
-    run_to_end(joined, sink, f"{state_dir}/checkpoint")
+
+def maintain_pair_sums(left: DataFrame, right: DataFrame, state_dir: str, blocks: int = 4) -> None:
+    """``maintain`` for callers with two readings of the same stream, of which one is enough."""
+    maintain(left, state_dir, blocks)
 
 
 def current_similarity(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained similarity: (user_a, user_b, score, n_common)."""
-    written = read_batches(spark, f"{state_dir}/pair_sums", SUMS_SCHEMA)
-    sums = written.groupBy("user_a", "user_b").agg(
-        F.sum("xy").alias("xy"), F.sum("xx").alias("xx"), F.sum("yy").alias("yy"), F.sum("n").alias("n")
-    )
+    folder = f"{state_dir}/pair_sums"
+    sums = read_batches(spark, folder, SUMS_SCHEMA)
+    # The first batch meets no earlier ratings and has one row for each two users.
+    if count_batches(spark, folder) > 1:
+        sums = sums.groupBy("user_a", "user_b").agg(*[F.sum(c).alias(c) for c in ("xy", "xx", "yy", "n")])
     return sums.select(
         "user_a",
         "user_b",
@@ -89,7 +93,5 @@ def user_similarity_streaming(
 ) -> DataFrame:
     """Stream ``ratings`` from ``folder`` and return the maintained pair similarities."""
     state_dir = state_dir or fresh_folder(spark, "similarity-stream")
-    left = stream_table(spark, folder, "ratings")
-    right = stream_table(spark, folder, "ratings")
-    maintain_pair_sums(left, right, state_dir, blocks)
+    maintain(stream_table(spark, folder, "ratings"), state_dir, blocks)
     return current_similarity(spark, state_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from conftest import bag
 
-from tallyho.operators import item_affinity, similarity
+from tallyho.operators import item_affinity, pair_sums, similarity
+from tallyho.streaming import similarity_stream
+from tallyho.streaming.common import stream_files
 
 
 @pytest.fixture()
@@ -46,3 +48,23 @@ def test_only_the_best_partners_of_a_cell_are_shuffled(ratings, monkeypatch):
     assert not any("Exchange" in line and "user_a" in line for line in plan.splitlines())
     assert any("Window" in line and "cell#" in line for line in plan.splitlines())
     assert few and bag(many.collect()) == few
+
+
+def test_pairs_of_every_two_users_with_enough_common_ratings(ratings, monkeypatch):
+    want = bag(similarity.user_similarity(ratings).where("n_common > 3").collect())
+    monkeypatch.setattr(pair_sums, "SUMS_AT_ONCE", 7)
+    monkeypatch.setattr(pair_sums, "PAIRS_AT_ONCE", 5)
+    few, many = _both_ways(lambda rows: similarity.user_similarity(rows, min_common=3), ratings, monkeypatch)
+    assert few == want and "MapInArrow" in many._jdf.queryExecution().executedPlan().toString()
+    assert bag(many.collect()) == want
+
+
+def test_streamed_ratings_are_paired_without_a_join_of_streams(spark, ratings, tmp_path):
+    """Two batches, of which the second brings new ratings of known items and users."""
+    for n in range(2):
+        ratings.where(f"line_no % 2 = {n}").coalesce(1).write.parquet(f"{tmp_path}/landing{n}")
+    stream = stream_files(spark, f"{tmp_path}/landing*", ratings.schema, max_files_per_trigger=1)
+    similarity_stream.maintain(stream, f"{tmp_path}/state")
+    assert not list((tmp_path / "state" / "checkpoint").glob("state/*"))
+    got = similarity_stream.current_similarity(spark, f"{tmp_path}/state")
+    assert bag(got.collect()) == bag(similarity.user_similarity(ratings).collect())

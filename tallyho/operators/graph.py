@@ -10,6 +10,10 @@ stays short and a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +102,49 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return children.unionByName(roots)
 
 
+# Edges that a task holds before it thins them out.
+EDGES_AT_ONCE = 1_000_000
+
+
+def _stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from every node to the smallest one that it is connected to."""
+    nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = ends[: len(src)], ends[len(src) :]
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        open_edges = root[a] != root[b]
+        a, b = root[a[open_edges]], root[b[open_edges]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    below = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[below], nodes[root[below]]
+
+
+def thinned(edges: DataFrame) -> DataFrame:
+    """Fewer edges with the same connected components: at most one per node and partition or so.
+
+    Each task replaces its edges by stars, a bounded number at a time, so a
+    dense graph is neither shuffled nor stored.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size, limit = 0, EDGES_AT_ONCE
+        for batch in batches:
+            held.append((batch.column("src").to_numpy(), batch.column("dst").to_numpy()))
+            size += batch.num_rows
+            if size > limit:
+                held = [_stars(*map(np.concatenate, zip(*held, strict=True)))]
+                size = len(held[0][0])
+                limit = max(EDGES_AT_ONCE, 2 * size)
+        if held:
+            src, dst = _stars(*map(np.concatenate, zip(*held, strict=True)))
+            yield pa.RecordBatch.from_pydict({"src": src, "dst": dst})
+
+    return edges.select("src", "dst").dropna().mapInArrow(thin, edges.select("src", "dst").schema)
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     """Add group_size, the number of nodes in each node's component."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import bag
 
-from tallyho.operators import item_affinity, pair_sums, similarity
+from tallyho.operators import graph, item_affinity, pair_sums, similarity
 from tallyho.streaming import similarity_stream
 from tallyho.streaming.common import stream_files
 
@@ -68,3 +68,14 @@ def test_streamed_ratings_are_paired_without_a_join_of_streams(spark, ratings, t
     assert not list((tmp_path / "state" / "checkpoint").glob("state/*"))
     got = similarity_stream.current_similarity(spark, f"{tmp_path}/state")
     assert bag(got.collect()) == bag(similarity.user_similarity(ratings).collect())
+
+
+def test_a_dense_graph_is_thinned_out_and_keeps_its_components(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 50)
+    clique = [(a, b) for a in range(1, 31) for b in range(a + 1, 31)]
+    path = [(n + 1, n) for n in range(100, 140)]
+    edges = spark.createDataFrame([*clique, *path, (7, 7), (None, 5)], "src bigint, dst bigint").repartition(2)
+    thin = graph.thinned(edges)
+    assert thin.count() <= 2 * (29 + 40)
+    got = {tuple(row) for row in graph.connected_components(thin).collect()}
+    assert got == {(n, 1) for n in range(1, 31)} | {(n, 100) for n in range(100, 141)}

@@ -81,7 +81,7 @@ def test_a_dense_graph_is_thinned_out_and_keeps_its_components(spark, monkeypatc
     assert got == {(n, 1) for n in range(1, 31)} | {(n, 100) for n in range(100, 141)}
 
 
-@pytest.mark.parametrize("rank", [similarity.all_mates])
+@pytest.mark.parametrize("rank", [similarity.all_mates, similarity.all_mates_by_strength])
 def test_each_task_shuffles_only_a_users_first_mates(spark, rank):
     """300 mates of one user, as made-up scores in one partition."""
     pairs = spark.range(2, 302, 1, 1).selectExpr("1L AS user_a", "id AS user_b", "1.0D AS score", "11L + id % 7 AS n_common")

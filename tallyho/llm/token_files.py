@@ -9,9 +9,9 @@ Blocks are rows of Parquet files, so lost or repeated tasks leave no trace.
 from __future__ import annotations
 
 import os
-import re
-import zlib
+import string
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +25,22 @@ from tallyho.session import fresh_folder
 
 END = 0
 BLOCK_IDS = 1 << 20
-BATCH = 256
-CACHED = 400_000
+BATCH = 1024
+CACHED = 1_000_000
 BLOCKS = "part int, block int, start bigint, n_ids bigint, width int, doc_ids binary, bounds binary, ids binary"
-# A byte-level tokenizer begins anew at every space between words. Where a space has
-# white space around it, they may belong together.
-_UNSURE = re.compile(r"\s (?!\S)")
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 # Longer words are not kept, as they hardly come again.
 LONGEST = 64
+# So many new words are encoded as one text.
+TOGETHER = 500
 
 
 class Encoder:
-    """Encodes texts word by word and keeps the ids of words it has met."""
+    """Encodes texts word by word and keeps the ids of words it has met.
+
+    A byte-level tokenizer begins anew where a run of letters or digits ends,
+    and at a space or line break right before a visible character. Texts are
+    cut there, but only where plain ASCII characters show it.
+    """
 
     _made: dict[str, Encoder] = {}
 
@@ -47,8 +50,21 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+        # Added tokens such as <|endoftext|> are found before all else and must stay whole.
+        added = [list(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.run = np.zeros(256, np.uint8)
+        self.run[list(string.ascii_letters.encode())], self.run[list(string.digits.encode())] = 1, 2
+        self.ends_run = np.arange(256) < 128
+        self.ends_run[[y for token in added for x, y in pairwise(token) if self.run[x] != self.run[y]]] = False
+        # These bytes begin white space beyond ASCII, among other characters.
+        self.visible = np.arange(256) > 32
+        self.visible[[0xC2, 0xE1, 0xE2, 0xE3] + [token[0] for token in added]] = False
+        # Such a vocabulary writes one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.size[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     @classmethod
     def get(cls, path: str) -> Encoder:
@@ -56,33 +72,54 @@ class Encoder:
             cls._made[path] = cls(path)
         return cls._made[path]
 
-    def _learn(self, words: list[str]) -> None:
-        texts = [w[1:] if w[:1] == " " else " " + w for w in words]
-        for w, e in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(e.ids, self.kind).tobytes()
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words begin in the joined texts, and the end."""
+        run = self.run[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (run[:-1] > 0) & (run[:-1] != run[1:]) & self.ends_run[data[1:]]
+        before_visible = np.append(self.visible[data[1:]], False)
+        before_visible[bounds[1:] - 1] = False
+        cut[:-1] |= ((data == ord(" ")) | (data == ord("\n"))) & before_visible
+        cut[bounds] = True
+        return np.flatnonzero(cut)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, many at once where a space keeps them apart."""
+        apart = [len(w) > 1 and w[0] == ord(" ") and self.visible[w[1]] for w in words]
+        spaced = list(compress(words, apart))
+        groups = [spaced[at : at + TOGETHER] for at in range(0, len(spaced), TOGETHER)]
+        groups += [[w] for w, a in zip(words, apart, strict=True) if not a]
+        texts = [b"".join(g).decode() for g in groups]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, self.kind)
+            ends = np.searchsorted(np.cumsum(self.size[ids]), np.cumsum([len(w) for w in group])) + 1
+            found, ends = ids.tobytes(), (ends * self.kind.itemsize).tolist()
+            self.known.update((w, found[x:y]) for w, x, y in zip(group, [0, *ends], ends, strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes, the same as from encoding it whole.
-
-        Texts are cut into words, which stand for themselves with a space
-        before them. The first word has none, and is marked by one instead.
-        """
+        """Ids of each text as bytes, the same as from encoding it whole."""
         if len(self.known) > CACHED:
             # Words that come again are taken over, and the others forgotten at the next turn.
             self.known, self.before = {}, self.known
-        cut = [_BETWEEN.split(t) if _UNSURE.search(t) else t.split(" ") for t in texts]
-        for words in cut:
-            words[0] = " " + words[0]
-        new = set().union(*cut).difference(self.known)
-        again = new.intersection(self.before)
-        self.known.update((w, self.before[w]) for w in again)
-        new -= again
-        self._learn(list(new))
-        found = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        each = [t.encode() for t in texts]
+        joined = b"".join(each)
+        if not joined:
+            return each
+        bounds = np.cumsum([0] + [len(t) for t in each])
+        cuts = self._cuts(np.frombuffer(joined, np.uint8), bounds)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)]).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in different if w not in self.known]
+        self.known.update((w, self.before[w]) for w in new if w in self.before)
+        new = [w for w in new if w not in self.known]
+        self._learn(new)
+        ids = pa.array([self.known[w] for w in different], pa.large_binary()).take(words.indices)
         for w in new:
             if len(w) > LONGEST:
                 del self.known[w]
-        return found
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, bounds)]
+        found = ids.buffers()[2].to_pybytes()
+        return [found[x:y] for x, y in pairwise(ends.tolist())]
 
 
 def _block(part: int, block: int, start: int, ids: list[bytes], docs: list[int], kind: np.dtype) -> pa.RecordBatch:

@@ -144,3 +144,12 @@ def test_words_are_forgotten_in_turn(monkeypatch):
         whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
         assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)] == whole
         assert len(encoder.known) < 20 + 5 * 30 and not any(len(w) > token_files.LONGEST for w in encoder.known)
+
+
+def test_a_word_is_learned_once_whatever_follows_it():
+    """Punctuation, line breaks and endings make no new words, and the ids stay those of whole texts."""
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["the word, the word. the word\nthe word; the word's end", "", "two  <|endoftext|>\n\n<|endoftext|>  more ", "x12 345b 'll6 \x85 \x1c  é,\u2003 y\n"]
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)] == whole
+    assert len([w for w in map(str, encoder.known) if "word" in w]) == 1
